@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerloom.functions.dates import as_date, date_key_of
 from ledgerloom.operators import scd2
@@ -25,7 +24,7 @@ PAYMENTS_PROCESS = "fact_payments_daily_load"
 LOANS_PROCESS = "fact_loans_daily_load"
 BALANCE_PROCESS = "fact_account_balance_daily_load"
 
-SIZE_SCHEMA = StructType.fromDDL("table_name string, total_rows bigint, open_rows bigint")
+SIZE_SCHEMA = "table_name string, total_rows bigint, open_rows bigint"
 
 
 class LoadError(RuntimeError):
@@ -59,9 +58,8 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
     warehouse.write_quarantine("crm_customers", customers.quarantine_rows(inputs.customer_source),
                                run_id)
     if with_calendar:
-        n = warehouse.write_dim("dim_date", dimensions.dim_date(sources.spark), run_id,
-                                open_col=None)
-        sizes["dim_date"] = (n, n)
+        sizes["dim_date"] = warehouse.write_dim("dim_date", dimensions.dim_date(sources.spark),
+                                                run_id, open_col=None)
     for name in tables:
         spec = dimensions.DIMENSIONS_BY_NAME[name]
         staged = spec.stage(inputs)

@@ -23,6 +23,25 @@ def scan(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.read.schema(source_schema(table)).parquet(table_path(location, table))
 
 
+def read_stream(spark: SparkSession, location: str, table: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one source table as a stream of the files landing in it.
+
+    A table stored as a folder streams its files; a table stored as a single
+    file streams from its parent folder, filtered to that file name.
+    """
+    path = table_path(location, table)
+    reader = spark.readStream.schema(source_schema(table))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(location)
+    return reader.parquet(path)
+
+
 class Sources:
     """Lazy access to every source table of one location: ``src.payments``."""
 

@@ -24,14 +24,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = StructType.fromDDL(
-    "process_name string, execution_date timestamp, records_processed bigint, "
-    "status string, error_message string, details string, created_at timestamp, "
-    "run_id string")
-PROGRESS_SCHEMA = StructType.fromDDL("day date, records bigint, run_id string, "
-                                     "finished_at timestamp")
+LOG_SCHEMA = ("process_name string, execution_date timestamp, records_processed bigint, "
+              "status string, error_message string, details string, created_at timestamp, "
+              "run_id string")
+LOG_COLUMNS = ("process_name", "execution_date", "records_processed", "status",
+               "error_message", "details", "created_at", "run_id")
+PROGRESS_SCHEMA = "day date, records bigint, run_id string, finished_at timestamp"
 
 DIMENSION_LOAD = "ETL LOAD"
 
@@ -63,6 +62,13 @@ class Warehouse:
     def log_path(self) -> str:
         return f"{self.root}/etl_log"
 
+    def exists(self, path: str) -> bool:
+        """Whether a path exists on the warehouse's file system."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+
     # run log -----------------------------------------------------------
     def log(self, process_name: str, status: str, records: int = 0, error_message=None,
             details=None, run_id: str | None = None, execution_date=None,
@@ -79,15 +85,14 @@ class Warehouse:
     def log_rows(self, rows: Iterable[dict]) -> None:
         rows = list(rows)
         if rows:
-            (self.spark.createDataFrame([tuple(r[f.name] for f in LOG_SCHEMA.fields) for r in rows],
+            (self.spark.createDataFrame([tuple(r[c] for c in LOG_COLUMNS) for r in rows],
                                         LOG_SCHEMA)
              .coalesce(1).write.mode("append").parquet(self.log_path))
 
     def read_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+        if not self.exists(self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def committed_runs(self) -> list[str]:
         """Dimension runs that logged ``END``, oldest first."""
@@ -104,12 +109,9 @@ class Warehouse:
     def read_dim(self, table: str, run_id: str | None = None) -> DataFrame | None:
         """A dimension as of a committed run (the newest by default); None if never loaded."""
         run_id = run_id or self.latest_run()
-        if run_id is None:
-            return None
-        try:
-            return self.spark.read.parquet(self.dim_path(table, run_id))
-        except AnalysisException:
+        if run_id is None or not self.exists(self.dim_path(table, run_id)):
             return None
+        return self.spark.read.parquet(self.dim_path(table, run_id))
 
     def write_dim(self, table: str, rows: DataFrame, run_id: str,
                   open_col: str | None = "valid_until") -> tuple[int, int]:
@@ -122,7 +124,7 @@ class Warehouse:
         rows.observe(obs, *metrics).write.mode("error").parquet(self.dim_path(table, run_id))
         got = obs.get
         total = int(got["total"])
-        return total, int(got["open"]) if open_col is not None else total
+        return total, (int(got["open"]) if open_col is not None else total)
 
     def write_quarantine(self, table: str, rows: DataFrame, run_id: str) -> int:
         obs = Observation(f"quarantine-{table}-{run_id}")
@@ -167,10 +169,9 @@ class Warehouse:
         return f"{self.root}/progress/{job}"
 
     def finished_days(self, job: str) -> set[dt.date]:
-        try:
-            rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path(job))
-        except AnalysisException:
+        if not self.exists(self.progress_path(job)):
             return set()
+        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path(job))
         return {r["day"] for r in rows.select("day").distinct().collect()}
 
     def mark_finished(self, job: str, day_counts: dict, run_id: str) -> None:
