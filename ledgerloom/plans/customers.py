@@ -188,6 +188,5 @@ def replay_sequentially(crm_customers: DataFrame, days: list) -> DataFrame:
     """Reference replay: one merge per load day in order (small inputs only)."""
     history = None
     for d in sorted(as_date(x) for x in days):
-        history = merge_dim_customer(history, crm_customers, d)
-        history = history.checkpoint()
+        history = merge_dim_customer(history, crm_customers, d).hint("rebalance").checkpoint()
     return history

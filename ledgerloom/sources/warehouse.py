@@ -43,6 +43,15 @@ def new_run_id() -> str:
     return now_utc().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Group a fact's rows by day before a partitioned write: few files per day.
+
+    The rebalance hint lets adaptive execution split a day that is too large
+    for one task, so a hot day does not end up in a single writer.
+    """
+    return rows.hint("rebalance", "date_id")
+
+
 class Warehouse:
     """Tables of one warehouse below ``root``."""
 
@@ -121,7 +130,10 @@ class Warehouse:
             metrics.append(F.count(F.when(F.col(open_col) == F.lit(dt.date(9999, 12, 31)),
                                           F.lit(1))).alias("open"))
         obs = Observation(f"{table}-{run_id}")
-        rows.observe(obs, *metrics).write.mode("error").parquet(self.dim_path(table, run_id))
+        # A merge unions closed, surviving, expired and inserted rows; without
+        # rebalancing, the partition (and file) count would grow with every run.
+        (rows.hint("rebalance").observe(obs, *metrics)
+         .write.mode("error").parquet(self.dim_path(table, run_id)))
         got = obs.get
         total = int(got["total"])
         return total, (int(got["open"]) if open_col is not None else total)
@@ -145,21 +157,21 @@ class Warehouse:
     def append_fact(self, table: str, rows: DataFrame) -> int:
         """Append rows (no duplicate check), partitioned by ``date_id``."""
         obs = Observation(f"append-{table}-{uuid.uuid4().hex[:6]}")
-        (rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (by_day(rows).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("append").partitionBy("date_id").parquet(self.fact_path(table)))
         return int(obs.get["rows"])
 
     def replace_fact_day(self, table: str, rows: DataFrame, date_id: int) -> int:
         """Replace exactly one day: the day's folder is overwritten, even with no rows."""
         obs = Observation(f"replace-{table}-{date_id}-{uuid.uuid4().hex[:6]}")
-        (rows.drop("date_id").observe(obs, F.count(F.lit(1)).alias("rows"))
+        (rows.drop("date_id").hint("rebalance").observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(f"{self.fact_path(table)}/date_id={date_id}"))
         return int(obs.get["rows"])
 
     def replace_fact_days(self, table: str, rows: DataFrame) -> int:
         """Replace the days present in ``rows``; days without rows are left as they are."""
         obs = Observation(f"replace-{table}-{uuid.uuid4().hex[:6]}")
-        (rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (by_day(rows).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_id").parquet(self.fact_path(table)))
         return int(obs.get["rows"])
