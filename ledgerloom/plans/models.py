@@ -16,11 +16,11 @@ from ledgerloom.operators.relational import latest_rows
 from ledgerloom.plans.payments import SUM_TYPE, completed_payments
 from ledgerloom.plans.portfolio import is_delinquent
 
-NUMERIC_LOAN_FEATURES = ("log_amount", "paid_share", "interest_share", "log_remaining",
-                         "account_age_days", "days_to_next_payment", "log_abs_balance",
-                         "balance_negative", "account_closed", "missing_next_payment",
-                         "missing_officer")
-CATEGORICAL_LOAN_FEATURES = ("customer_type", "risk_category", "currency_id")
+# Repayment progress carries most of the signal; account and customer columns
+# beyond the risk category added noise on held-out loans, so they are computed
+# by loan_features but not fed to the model.
+NUMERIC_LOAN_FEATURES = ("log_amount", "paid_share", "interest_share", "log_remaining")
+CATEGORICAL_LOAN_FEATURES = ("risk_category",)
 
 
 def _safe_log(col) -> F.Column:
