@@ -117,9 +117,8 @@ def load_fact_payments(sources: Sources, warehouse: Warehouse, p_date,
     """
     d = as_date(p_date)
     run_id = run_id or new_run_id()
-    rows = facts.fact_payments(sources.payments, sources.partner_banks, d)
-
     def action():
+        rows = facts.fact_payments(sources.payments, sources.partner_banks, d)
         if mode == "replace":
             return warehouse.replace_fact_day("fact_payments", rows, date_key_of(d))
         if mode != "append":
@@ -133,10 +132,12 @@ def load_fact_loans(sources: Sources, warehouse: Warehouse, p_date,
     """Append today's state of every loan that has an account, stamped with ``p_date``."""
     d = as_date(p_date)
     run_id = run_id or new_run_id()
-    rows = facts.fact_loans(sources.loans, sources.bank_accounts, d)
     label = (d - dt.timedelta(days=1)).isoformat()
-    return _audited(warehouse, LOANS_PROCESS, "Loan fact load failed", run_id,
-                    lambda: warehouse.append_fact("fact_loans", rows),
+
+    def action():
+        rows = facts.fact_loans(sources.loans, sources.bank_accounts, d)
+        return warehouse.append_fact("fact_loans", rows)
+    return _audited(warehouse, LOANS_PROCESS, "Loan fact load failed", run_id, action,
                     success_details=f"Loaded loan facts for {label}",
                     failure_details=f"Failed loading loan facts for {label}")
 
@@ -150,10 +151,9 @@ def load_fact_account_balance(sources: Sources, warehouse: Warehouse, p_date,
     """
     d = as_date(p_date)
     run_id = run_id or new_run_id()
-    rows = facts.fact_account_balance(sources.bank_accounts, sources.loans, sources.deposits,
-                                      sources.account_types, d)
-
     def action():
+        rows = facts.fact_account_balance(sources.bank_accounts, sources.loans, sources.deposits,
+                                          sources.account_types, d)
         n = warehouse.replace_fact_days("fact_account_balance", rows)
         if n == 0:
             raise LoadError(f"No account balance data found for date: {d.isoformat()}")
