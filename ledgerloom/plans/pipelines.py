@@ -9,6 +9,7 @@ counting costs no second pass over the data.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,8 @@ class DimensionRun:
 
 def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
                     tables=dimensions.SOURCED_DIMENSIONS, with_calendar: bool = True,
-                    skip_repeated_closed: bool = False) -> DimensionRun:
+                    skip_repeated_closed: bool = False,
+                    parallel_writes: int = 4) -> DimensionRun:
     """Load the calendar and the history dimensions for ``load_date`` as one run.
 
     Logs ``START``, quarantines customer rows with a bad KYC date, merges every
@@ -54,20 +56,26 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
     warehouse.log(DIMENSION_LOAD, "START", 0, "START", f"Started load for {d.isoformat()}",
                   run_id=run_id, execution_date=_midnight(d), created_at=now_utc())
     inputs = dimensions.load_inputs(sources, d)
-    sizes: dict[str, tuple[int, int]] = {}
-    warehouse.write_quarantine("crm_customers", customers.quarantine_rows(inputs.customer_source),
-                               run_id)
-    if with_calendar:
-        sizes["dim_date"] = warehouse.write_dim("dim_date", dimensions.dim_date(sources.spark),
-                                                run_id, open_col=None)
-    for name in tables:
+
+    def write(name: str) -> tuple[int, int]:
+        if name == "dim_date":
+            return warehouse.write_dim("dim_date", dimensions.dim_date(sources.spark), run_id,
+                                       open_col=None)
         spec = dimensions.DIMENSIONS_BY_NAME[name]
         staged = spec.stage(inputs)
         history = warehouse.read_dim(name, previous) if previous else None
         if history is not None and skip_repeated_closed:
             staged = _drop_repeated_closed(staged, history, spec.keys)
         merged = scd2.scd2_merge(history, staged, spec.keys, spec.tracked, d)
-        sizes[name] = warehouse.write_dim(name, merged, run_id)
+        return warehouse.write_dim(name, merged, run_id)
+
+    warehouse.write_quarantine("crm_customers", customers.quarantine_rows(inputs.customer_source),
+                               run_id)
+    names = (["dim_date"] if with_calendar else []) + list(tables)
+    # The tables are independent, and most are small: writing several at once
+    # keeps the cluster busy.  Any failure propagates before END is logged.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(names)))) as pool:
+        sizes = dict(zip(names, pool.map(write, names)))
     warehouse.log(DIMENSION_LOAD, "END", 0, "END", f"Ended load for {d.isoformat()}",
                   run_id=run_id, execution_date=_midnight(d), created_at=now_utc())
     return DimensionRun(run_id, sizes)
