@@ -45,10 +45,15 @@ ADDRESS_TAGS = {"customer": "CUST", "branch": "BRANCH", "employee": "EMP"}
 ADDRESS_COLUMNS = ("country_id", "region", "city", "street", "street_nr", "apt")
 
 
+def date_spine(spark: SparkSession, start, end) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included (column ``date``)."""
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date"))
+
+
 def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with keys and names."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))).alias("date"))
+    days = date_spine(spark, start, end)
     d = F.col("date")
     return days.select(
         date_key(d).alias("date_id"),
@@ -119,13 +124,25 @@ def stage_dim_branch(branches: DataFrame, addresses: DataFrame, load_date) -> Da
 
 
 def _numbered_codes(customer_source: DataFrame, code_col: str, id_col: str, name_col: str,
-                    desc_col: str, descriptions: dict, default: str, load_date) -> DataFrame:
+                    desc_col: str, descriptions: dict, default: str, load_date,
+                    fixed_ids: dict | None = None) -> DataFrame:
     """Distinct codes numbered from 1 in binary order (NULL last), title-cased, decoded.
 
     The numbering window runs over the distinct codes only, a code list of a
-    handful of rows, so its single partition is harmless.
+    handful of rows, so its single partition is harmless.  With ``fixed_ids``
+    the codes take the ids the customer rows use instead (unknown codes share
+    id 0, kept once under the default description), so the two agree.
     """
     codes = customer_source.select(F.col(code_col).alias("_code")).distinct()
+    if fixed_ids is not None:
+        known = codes.where(F.col("_code").isin(*fixed_ids)).select(
+            decode("_code", fixed_ids, 0).cast("int").alias(id_col),
+            title_case("_code").alias(name_col),
+            decode("_code", descriptions, default).alias(desc_col))
+        other = (codes.where(~F.col("_code").isin(*fixed_ids) | F.col("_code").isNull())
+                 .select(F.lit(0).alias(id_col), F.lit("Other").alias(name_col),
+                         F.lit(default).alias(desc_col)).distinct())
+        return scd2.stage(known.unionByName(other), load_date)
     numbered = codes.select(
         F.row_number().over(Window.orderBy(F.col("_code").asc_nulls_last()))
         .cast("int").alias(id_col),
@@ -134,16 +151,20 @@ def _numbered_codes(customer_source: DataFrame, code_col: str, id_col: str, name
     return scd2.stage(numbered, load_date)
 
 
-def stage_dim_customer_type(customer_source: DataFrame, load_date) -> DataFrame:
+def stage_dim_customer_type(customer_source: DataFrame, load_date,
+                            consistent_ids: bool = False) -> DataFrame:
     return _numbered_codes(customer_source, "customer_type", "customer_type_id",
                            "customer_type_name", "customer_type_description",
-                           CUSTOMER_TYPE_DESCRIPTIONS, CUSTOMER_TYPE_DEFAULT, load_date)
+                           CUSTOMER_TYPE_DESCRIPTIONS, CUSTOMER_TYPE_DEFAULT, load_date,
+                           customers.CUSTOMER_TYPE_IDS if consistent_ids else None)
 
 
-def stage_dim_risk_category(customer_source: DataFrame, load_date) -> DataFrame:
+def stage_dim_risk_category(customer_source: DataFrame, load_date,
+                            consistent_ids: bool = False) -> DataFrame:
     return _numbered_codes(customer_source, "risk_category", "risk_category_id",
                            "risk_category_name", "risk_category_description",
-                           RISK_CATEGORY_DESCRIPTIONS, RISK_CATEGORY_DEFAULT, load_date)
+                           RISK_CATEGORY_DESCRIPTIONS, RISK_CATEGORY_DEFAULT, load_date,
+                           customers.RISK_CATEGORY_IDS if consistent_ids else None)
 
 
 def stage_dim_country(reference_countries: DataFrame, load_date) -> DataFrame:
@@ -216,6 +237,7 @@ class LoadInputs:
     load_date: object
     customer_source: DataFrame      # every as-of-D image (address staging keeps bad ones)
     addresses: DataFrame            # staged address rows (employees and branches look up)
+    consistent_code_ids: bool = False
 
 
 @dataclass(frozen=True)
@@ -226,11 +248,11 @@ class DimensionSpec:
     stage: Callable[[LoadInputs], DataFrame]
 
 
-def load_inputs(sources: Sources, load_date) -> LoadInputs:
+def load_inputs(sources: Sources, load_date, consistent_code_ids: bool = False) -> LoadInputs:
     customer_source = customers.customer_source_as_of(sources.crm_customers, load_date)
     addresses = stage_dim_address(customer_source, sources.branches, sources.employees,
                                   load_date)
-    return LoadInputs(sources, load_date, customer_source, addresses)
+    return LoadInputs(sources, load_date, customer_source, addresses, consistent_code_ids)
 
 
 def _good_customers(i: LoadInputs) -> DataFrame:
@@ -244,10 +266,12 @@ DIMENSIONS: tuple[DimensionSpec, ...] = (
                   lambda i: stage_dim_country(i.sources.reference_countries, i.load_date)),
     DimensionSpec("dim_customer_type", ("customer_type_id",),
                   ("customer_type_name", "customer_type_description"),
-                  lambda i: stage_dim_customer_type(_good_customers(i), i.load_date)),
+                  lambda i: stage_dim_customer_type(_good_customers(i), i.load_date,
+                                                    i.consistent_code_ids)),
     DimensionSpec("dim_risk_category", ("risk_category_id",),
                   ("risk_category_name", "risk_category_description"),
-                  lambda i: stage_dim_risk_category(_good_customers(i), i.load_date)),
+                  lambda i: stage_dim_risk_category(_good_customers(i), i.load_date,
+                                                    i.consistent_code_ids)),
     DimensionSpec("dim_employees", ("employee_id",),
                   ("employee_name", "employee_surname", "employee_phone", "employee_email",
                    "employee_dep_id", "employee_address_id"),
@@ -276,6 +300,10 @@ DIMENSIONS: tuple[DimensionSpec, ...] = (
 
 DIMENSIONS_BY_NAME = {spec.name: spec for spec in DIMENSIONS}
 
+# Dimensions whose versions can end on a date from the source (termination,
+# deactivation, closing); ``close_on_end_date`` tracks that end as a change.
+END_DATED = ("dim_employees", "dim_branch", "dim_departments", "dim_account")
+
 # The dimensions whose sources exist in the bank's operational tables; the
 # payment channel, payment type and interest type code lists have no table of
 # their own and are derived from the ids the facts carry.

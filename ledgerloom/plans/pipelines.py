@@ -40,22 +40,28 @@ class DimensionRun:
 
 def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
                     tables=dimensions.SOURCED_DIMENSIONS, with_calendar: bool = True,
-                    skip_repeated_closed: bool = False,
+                    skip_repeated_closed: bool = False, close_on_end_date: bool = False,
+                    consistent_code_ids: bool = False,
                     parallel_writes: int = 4) -> DimensionRun:
     """Load the calendar and the history dimensions for ``load_date`` as one run.
 
     Logs ``START``, quarantines customer rows with a bad KYC date, merges every
     dimension into the history of the newest committed run, writes all of
     them under a new run id and logs ``END`` last; until then readers keep
-    seeing the previous run.  ``skip_repeated_closed`` stops rows that arrive
-    already closed from being inserted again on every run.
+    seeing the previous run.
+
+    Options: ``skip_repeated_closed`` stops rows that arrive already closed
+    from being inserted again on every run; ``close_on_end_date`` makes a new
+    end date (termination, deactivation, closing) alone close the open
+    version, by tracking ``valid_until`` too; ``consistent_code_ids`` gives the
+    customer type and risk dimensions the ids the customer rows use.
     """
     d = as_date(load_date)
     run_id = new_run_id()
     previous = warehouse.latest_run()
     warehouse.log(DIMENSION_LOAD, "START", 0, "START", f"Started load for {d.isoformat()}",
                   run_id=run_id, execution_date=_midnight(d), created_at=now_utc())
-    inputs = dimensions.load_inputs(sources, d)
+    inputs = dimensions.load_inputs(sources, d, consistent_code_ids)
 
     def write(name: str) -> tuple[int, int]:
         if name == "dim_date":
@@ -66,7 +72,10 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
         history = warehouse.read_dim(name, previous) if previous else None
         if history is not None and skip_repeated_closed:
             staged = _drop_repeated_closed(staged, history, spec.keys)
-        merged = scd2.scd2_merge(history, staged, spec.keys, spec.tracked, d)
+        tracked = spec.tracked
+        if close_on_end_date and name in dimensions.END_DATED:
+            tracked = (*tracked, scd2.VALID_UNTIL)
+        merged = scd2.scd2_merge(history, staged, spec.keys, tracked, d)
         return warehouse.write_dim(name, merged, run_id)
 
     warehouse.write_quarantine("crm_customers", customers.quarantine_rows(inputs.customer_source),

@@ -78,3 +78,46 @@ def test_failed_step_stops_the_day(spark, sf001):
     statuses = {(r["process_name"], r["status"]) for r in wh.read_log().collect()}
     assert ("fact_loans_daily_load", "FAILED") in statuses
     assert not any(p == "fact_account_balance_daily_load" for p, _ in statuses)
+
+
+def test_consistent_code_ids_agree_with_customer_rows(spark, sf001):
+    src = Sources(spark, sf001)
+    wh = _warehouse(spark)
+    tables = ("dim_customer_type", "dim_risk_category", "dim_customer")
+    pipelines.load_dimensions(src, wh, "2025-01-01", tables=tables, with_calendar=False,
+                              consistent_code_ids=True)
+    types = {r[0] for r in wh.read_dim("dim_customer_type").select("customer_type_id").collect()}
+    risks = {r[0] for r in wh.read_dim("dim_risk_category").select("risk_category_id").collect()}
+    assert types <= {0, 1, 2, 3} and risks <= {0, 1, 2, 3, 4}
+    assert wh.read_dim("dim_customer_type").count() == len(types)
+    used = wh.read_dim("dim_customer").select("customer_type_id", "risk_category_id").distinct()
+    assert all(t in types and r in risks for t, r in used.collect())
+
+
+def test_close_on_end_date_closes_terminated_employees(spark, sf001):
+    wh = _warehouse(spark)
+
+    class NotYetTerminated(Sources):
+        def __getattr__(self, table):
+            df = Sources.__getattr__(self, table)
+            if table == "employees":
+                return df.withColumn("termination_date", F.lit(None).cast("date"))
+            return df
+
+    pipelines.load_dimensions(NotYetTerminated(spark, sf001), wh, "2025-01-01",
+                              tables=("dim_employees",), with_calendar=False)
+    src = Sources(spark, sf001)
+    terminated = src.employees.where(F.col("termination_date").isNotNull()).count()
+    assert terminated > 0
+    pipelines.load_dimensions(src, wh, "2025-02-01", tables=("dim_employees",),
+                              with_calendar=False, close_on_end_date=True)
+    dim = wh.read_dim("dim_employees")
+    expired = dim.where((F.col("valid_from") == F.lit("2025-01-01").cast("date"))
+                        & (F.col("valid_until") == F.lit("2025-01-31").cast("date"))).count()
+    assert expired == terminated
+    plain = _warehouse(spark)
+    pipelines.load_dimensions(NotYetTerminated(spark, sf001), plain, "2025-01-01",
+                              tables=("dim_employees",), with_calendar=False)
+    pipelines.load_dimensions(src, plain, "2025-02-01", tables=("dim_employees",),
+                              with_calendar=False)
+    assert plain.read_dim("dim_employees").count() == src.employees.count()
