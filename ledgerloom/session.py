@@ -35,9 +35,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the settings whose values change results (time zone, overwrite mode)."""
+    """Pin the setting whose value changes results: UTC for dates of timestamps.
+
+    Partition overwrite behaviour is chosen per write, not for the session.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def shared_root(spark: SparkSession) -> str:
