@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC session clock (date keys and "calendar date of
 # a timestamp" are defined in UTC), adaptive execution for skewed joins and
-# partition coalescing, and ANSI mode as Spark 4 ships it.
+# partition coalescing, and ANSI mode as Spark 4 ships it.  Partition
+# overwrite behaviour is set on each write that needs it.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
