@@ -160,6 +160,12 @@ def run_customer_history_replay(spark, source_dir):
     return customers.customer_history_replay(_sources(spark, source_dir).crm_customers)
 
 
+def run_customer_history_as_of(spark, source_dir, as_of=QUARTER_END):
+    """The replayed customer versions in force at the quarter end."""
+    replayed = customers.customer_history_replay(_sources(spark, source_dir).crm_customers)
+    return history.customer_history_as_of(replayed, as_of)
+
+
 def run_scd2_integrity_check(spark, source_dir):
     replayed = customers.customer_history_replay(_sources(spark, source_dir).crm_customers)
     return history.scd2_integrity_check(replayed)

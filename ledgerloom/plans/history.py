@@ -65,6 +65,18 @@ def customer_changes(open_rows: DataFrame, staged: DataFrame,
             .select("customer_id", "_c.column_name", "_c.old_value", "_c.new_value"))
 
 
+def customer_history_as_of(history: DataFrame, as_of) -> DataFrame:
+    """The customer versions in force on ``as_of``, for point-in-time joins.
+
+    ``valid_until`` is the last day a version holds (open versions carry the
+    far-future end), so a version is in force when its interval contains the
+    day.  A plain filter on the history: it keeps the history's partitioning
+    and adds no shuffle.  Tied images of one instant stay separate rows.
+    """
+    day = F.lit(as_of).cast("date")
+    return history.where((F.col(scd2.VALID_FROM) <= day) & (F.col(scd2.VALID_UNTIL) >= day))
+
+
 def payments_with_customer_as_of(payments: DataFrame, crm_customers: DataFrame) -> DataFrame:
     """Each completed payment with the payer's customer version recorded on its day.
 

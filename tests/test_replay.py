@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import customers
+from ledgerloom.plans import customers, history
 from ledgerloom.sources.schemas import source_schema
+from ledgerloom.sources.tables import Sources
 from tests.compare import assert_same_rows
 
 
@@ -61,3 +62,28 @@ def test_tied_images_are_reinserted_every_load_day(spark):
     starts = sorted(r["valid_from"] for r in history.collect())
     # load days: 2024-01-03 (first load of the tie) and 2024-01-07 (the settling image)
     assert starts == [dt.date(2024, 1, 3)]
+
+
+def _in_force(rows, day):
+    return [r for r in rows if r["valid_from"] <= day <= r["valid_until"]]
+
+
+def test_history_as_of_equals_interval_check_on_every_day(spark):
+    crm = _crafted(spark)
+    replayed = customers.customer_history_replay(crm)
+    rows = replayed.collect()
+    day = dt.date(2023, 12, 30)
+    while day <= dt.date(2024, 1, 12):
+        assert_same_rows(history.customer_history_as_of(replayed, day.isoformat()).collect(),
+                         _in_force(rows, day), f"as of {day}")
+        day += dt.timedelta(days=1)
+
+
+def test_history_as_of_on_source_tables(spark, sf001):
+    crm = Sources(spark, sf001).crm_customers
+    replayed = customers.customer_history_replay(crm).cache()
+    rows = replayed.collect()
+    for day in (dt.date(2024, 7, 1), dt.date(2025, 3, 31)):
+        got = history.customer_history_as_of(replayed, day.isoformat()).collect()
+        assert_same_rows(got, _in_force(rows, day), f"as of {day}")
+    replayed.unpersist()
