@@ -209,6 +209,14 @@ def run_load_fact_account_balance(spark, source_dir, p_date=BUSINESS_DAY):
                                        facts.FACT_BALANCE_COLUMNS)
 
 
+def run_balance_snapshot_deduplicated(spark, source_dir, first_day=BALANCE_MONTH[0],
+                                      last_day=BALANCE_MONTH[1]):
+    """One balance row per account and open day of the month, for balance totals."""
+    src = _sources(spark, source_dir)
+    return facts.account_balance_snapshot(src.bank_accounts, src.account_types,
+                                          first_day, last_day)
+
+
 def run_daily_warehouse_run(spark, source_dir, business_date=BUSINESS_DAY):
     src = _sources(spark, source_dir)
     wh = _warehouse(spark)

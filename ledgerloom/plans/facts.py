@@ -137,21 +137,7 @@ def fact_account_balance(bank_accounts: DataFrame, loans: DataFrame, deposits: D
     open (bounded by the range), so one job builds the whole range.
     """
     flags, facts = _type_flags(account_types)
-    accounts = bank_accounts.select("account_id", "currency_id", "customer_id", "branch_id",
-                                    "current_balance", "account_type_id", "opening_date",
-                                    "closing_date")
-    first = as_date(first_day)
-    last = as_date(last_day) if last_day is not None else first
-    if first == last:
-        days = open_on(accounts, first).withColumn("_day", F.lit(first))
-    else:
-        lo, hi = F.lit(first), F.lit(last)
-        open_any = accounts.where((F.col("opening_date") <= hi)
-                                  & (F.col("closing_date").isNull()
-                                     | (F.col("closing_date") >= lo)))
-        days = open_any.withColumn("_day", F.explode(F.sequence(
-            F.greatest(F.col("opening_date"), lo),
-            F.least(F.coalesce(F.col("closing_date"), hi), hi))))
+    days = _account_days(bank_accounts, first_day, last_day)
     loan_side = loans.select(F.col("account_id").alias("_loan_acc"), "interest_past_due")
     dep_side = deposits.select(F.col("account_id").alias("_dep_acc"),
                                F.col("interest_accrued").alias("_dep_interest"))
@@ -164,13 +150,64 @@ def fact_account_balance(bank_accounts: DataFrame, loans: DataFrame, deposits: D
     interest = F.when(earns, F.coalesce(F.col("_dep_interest"), F.col("interest_past_due"),
                                         F.lit(0).cast("decimal(18,2)"))
                       ).otherwise(F.lit(0).cast("decimal(18,2)"))
-    not_loan = _not_in_loan_types(F.col("account_type_id"),
-                                  F.coalesce(F.col("_loan_type"), F.lit(False)), facts)
-    status = (F.when(F.col("closing_date").isNotNull(), F.lit("CLOSED"))
-              .when((F.col("current_balance") < 0) & not_loan, F.lit("OVERDRAWN"))
-              .otherwise(F.lit("ACTIVE")))
     return rows.select(
         date_key("_day").alias("date_id"),
         "account_id", "currency_id", "customer_id", "branch_id", "current_balance",
         interest.cast("decimal(18,2)").alias("interest_accrued"),
-        status.alias("status"))
+        _balance_status(facts).alias("status"))
+
+
+def account_balance_snapshot(bank_accounts: DataFrame, account_types: DataFrame,
+                             first_day, last_day=None) -> DataFrame:
+    """One row per account and day open: the balance fact without its duplicates.
+
+    The balance fact repeats an account once per loan and deposit pairing;
+    all those rows share the account's balance and status and differ only in
+    interest.  This snapshot is what balance totals should be summed over.
+    It skips the loan and deposit joins altogether instead of deduplicating
+    the fact; repeated account rows are collapsed on the accounts table,
+    before the expansion to days, so the only shuffles are over accounts and
+    the small account-type lookup.
+    """
+    flags, facts = _type_flags(account_types)
+    days = _account_days(bank_accounts, first_day, last_day, distinct=True)
+    flags_side = F.broadcast(flags) if fits_broadcast(flags) else flags
+    rows = days.join(flags_side, days["account_type_id"] == flags_side["_type_id"], "left")
+    return rows.select(
+        date_key("_day").alias("date_id"),
+        "account_id", "currency_id", "customer_id", "branch_id", "current_balance",
+        _balance_status(facts).alias("status"))
+
+
+def _account_days(bank_accounts: DataFrame, first_day, last_day=None,
+                  distinct: bool = False) -> DataFrame:
+    """Accounts with one ``_day`` row per day they are open within the range.
+
+    With ``distinct`` repeated account rows are collapsed first, before the
+    expansion to days multiplies them.
+    """
+    accounts = bank_accounts.select("account_id", "currency_id", "customer_id", "branch_id",
+                                    "current_balance", "account_type_id", "opening_date",
+                                    "closing_date")
+    if distinct:
+        accounts = accounts.distinct()
+    first = as_date(first_day)
+    last = as_date(last_day) if last_day is not None else first
+    if first == last:
+        return open_on(accounts, first).withColumn("_day", F.lit(first))
+    lo, hi = F.lit(first), F.lit(last)
+    open_any = accounts.where((F.col("opening_date") <= hi)
+                              & (F.col("closing_date").isNull()
+                                 | (F.col("closing_date") >= lo)))
+    return open_any.withColumn("_day", F.explode(F.sequence(
+        F.greatest(F.col("opening_date"), lo),
+        F.least(F.coalesce(F.col("closing_date"), hi), hi))))
+
+
+def _balance_status(facts) -> F.Column:
+    """CLOSED, OVERDRAWN (negative balance outside loan types) or ACTIVE."""
+    not_loan = _not_in_loan_types(F.col("account_type_id"),
+                                  F.coalesce(F.col("_loan_type"), F.lit(False)), facts)
+    return (F.when(F.col("closing_date").isNotNull(), F.lit("CLOSED"))
+            .when((F.col("current_balance") < 0) & not_loan, F.lit("OVERDRAWN"))
+            .otherwise(F.lit("ACTIVE")))

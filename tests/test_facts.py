@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from ledgerloom.plans import facts, pipelines
 from ledgerloom.sources.schemas import source_schema
 from ledgerloom.sources.tables import Sources
 from ledgerloom.sources.warehouse import Warehouse
+from tests.conftest import data_root
 
 P = dt.date(2025, 1, 15)
 
@@ -97,3 +99,17 @@ def test_resumed_backfill_equals_uninterrupted(spark, sf001, warehouse):
     got = warehouse.read_fact("fact_payments").collect()
     want = facts.fact_payments(src.payments, src.partner_banks, "2024-07-01", "2024-09-30")
     assert sorted(map(str, got)) == sorted(map(str, want.select(*[c for c in got[0].asDict()]).collect()))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_balance_snapshot_is_the_fact_without_duplicates(spark, dataset):
+    src = Sources(spark, os.path.join(data_root(), dataset))
+    first, last = "2025-01-01", "2025-01-10"
+    fact = facts.fact_account_balance(src.bank_accounts, src.loans, src.deposits,
+                                      src.account_types, first, last)
+    want = set(tuple(r) for r in fact.drop("interest_accrued").collect())
+    got = facts.account_balance_snapshot(src.bank_accounts, src.account_types,
+                                         first, last).collect()
+    assert len(got) == len(set(tuple(r) for r in got))
+    assert set(tuple(r) for r in got) == want
+    assert want
