@@ -1,14 +1,13 @@
-"""Connected components of an edge list, as iterative DataFrame jobs.
-
-Min-label propagation with pointer jumping: every node starts with its own
-id as label; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Labels only decrease and stay
-inside the component, so at the fixed point every node carries the smallest
-id of its component.  Each round is a join plus a partial aggregation (a
-high-degree node is split by adaptive skew handling, and its messages are
-combined map-side), and the labels are checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor costs one round at most.
-The loop runs until no label changes; there is no round limit.
+"""Connected components of an edge list by alternating small-star and large-star steps.
+
+Every edge is kept as ``(hi, lo)`` with ``hi > lo``.  A small-star step links a
+node and all its smaller neighbours to the smallest of them; a large-star step
+links a node to the smallest neighbour of its own neighbour.  Both keep the
+components intact, and together they turn any shape, long chains included, into
+stars around each component's smallest node in a number of rounds that grows
+with the logarithm of the input.  Each round is one aggregation and one join
+over the shrinking edge list and is written to the shared folder; only the
+newest round stays there.
 """
 
 from __future__ import annotations
@@ -16,7 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import ensure_checkpoint_dir
+from ledgerloom.operators.staging import Staging
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    by_hi = edges.join(smallest, "hi")
+    moved = by_hi.select(F.explode(F.array(
+        F.struct("hi", F.col("m").alias("lo")),
+        F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
+    return moved.select("e.hi", "e.lo").where("hi != lo").distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    parent = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("up"))
+    return (edges.join(parent, edges["lo"] == parent["node"], "left")
+            .select("hi", F.coalesce("up", "lo").alias("lo")).distinct())
+
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node that is not the smallest of its component.
+
+    ``component`` is the smallest node reachable.  Self-loops and NULL ends
+    are dropped; direction and repeated edges do not matter.
+    """
+    stage = Staging(edges.sparkSession, "components")
+    a, b = F.col(src), F.col(dst)
+    current = stage.keep(edges.where(a != b).select(
+        F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
+    digest = None
+    while True:
+        row = current.agg(F.count(F.lit(1)).alias("n"),
+                          F.bit_xor(F.xxhash64("hi", "lo")).alias("x"),
+                          F.bit_xor(F.xxhash64("lo", "hi")).alias("y")).first()
+        if row["n"] == 0 or row == digest:
+            break
+        digest = row
+        current = stage.keep(_large_star(_small_star(current)))
+        stage.drop_before_last()
+    return current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -25,33 +62,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Self-loops keep their node (as a component of its own if nothing else
     links it); direction is ignored; NULL endpoints are dropped.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    nodes = (ends.select(F.col("a").alias("node"))
-             .unionByName(ends.select(F.col("b").alias("node"))).distinct())
-    pairs = (ends.where(F.col("a") != F.col("b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = (pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
-             .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v")))
-             .checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        heard = (links.join(labels, links["u"] == labels["node"], "inner")
-                 .select(F.col("v").alias("node"), "label"))
-        spread = (labels.unionByName(heard).groupBy("node")
-                  .agg(F.min("label").alias("label")))
-        hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
-        jumped = (spread.join(hop, spread["label"] == hop["_via"], "left")
-                  .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"))
-                  .checkpoint())
-        old = labels.select("node", F.col("label").alias("_old"))
-        changed = (jumped.join(old, "node").where(F.col("label") != F.col("_old"))
-                   .limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("node", F.col("label").alias("component"), "component_size"))
+    ends = edges.select(src, dst).where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    labels = component_labels(ends, src, dst)
+    nodes = ends.select(F.explode(F.array(src, dst)).alias("node")).distinct()
+    labelled = (nodes.join(labels, "node", "left")
+                .select("node", F.coalesce("component", "node").alias("component")))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select("node", "component", "component_size")

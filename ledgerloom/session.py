@@ -46,9 +46,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their warehouse tables, stream checkpoints and lineage cuts
-    below it.  When the session has no checkpoint folder (a bare local
-    session), the SQL warehouse folder is used instead and registered as the
-    checkpoint folder so ``DataFrame.checkpoint`` works.
+    below it.  A session that runs in one process may do without the setting
+    and then uses its SQL warehouse folder; on a cluster that folder may lie on
+    the driver's own disk, so there the setting is required.
     """
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -57,6 +57,9 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/").rsplit("/", 1)[0]
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerloom"
     spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
