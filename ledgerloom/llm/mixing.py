@@ -45,7 +45,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, most_copies: int) -> Da
     levels = (usable.crossJoin(F.broadcast(total))     # the total is one row
               .withColumn("level", (F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
                           / F.sum("weight").over(after))
-              .withColumn("level", F.min(F.when(F.col("fills_at") >= F.col("level"), F.col("level")))
+              .withColumn("level", F.max(F.when(F.col("fills_at") >= F.col("level"), F.col("level")))
                           .over(everything)))
     shared = levels.select(F.col("source").alias("_name"), F.least(
         "cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("_target"))

@@ -22,6 +22,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.staging import Staging
+
 
 def _positions(key: Column, bits: int, hashes: int, level: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level * 64 + i)), F.lit(bits).cast("long")) for i in range(hashes)]
@@ -103,7 +105,7 @@ def filter_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], ur
         F.array(*(F.when(F.length("path") >= n, F.concat(suffix, F.substring("path", 1, n))) for n in lengths)),
         lambda key: key.isNotNull())))
     keyed = split.withColumn("_keys", keys if lengths else F.array().cast("array<string>"))
-    universe = keyed.select(F.explode("_keys").alias("key"))
+    universe = Staging(spark, "url-keys").keep(keyed.select(F.explode("_keys").alias("key")).distinct())
 
     def members(rules: Sequence[str]) -> Callable[[Column], Column]:
         return bloom_cascade(spark.createDataFrame([(r,) for r in rules], "key string"), universe)

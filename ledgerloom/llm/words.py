@@ -6,7 +6,7 @@ form feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,20 @@ def word_list(text: Column) -> Column:
                       F.array().cast("array<string>"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def shingle_hashes(words: Column, size: int) -> Column:
+    """64-bit hashes of all runs of ``size`` words of an array; none if it has fewer words."""
+    def runs(h: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(h) - size)
+        return F.when(F.size(h) < size, F.array().cast("array<bigint>")).otherwise(
+            F.transform(starts, lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(size)))))
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads every input bit over all output bits."""
     x = x ^ (x >> np.uint64(30))
