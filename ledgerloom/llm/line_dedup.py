@@ -3,9 +3,9 @@
 A text is cut into chunks of whole lines.  A rolling hash covers each line and the
 one before it, and a chunk ends where that hash is smaller than both its
 neighbours.  So the same run of lines is cut at the same places wherever it stands
-and whatever surrounds it, and a chunk has two lines at least and three on average.  Chunks are compared by
-hash across all documents; those found again are then compared byte by byte,
-and each is kept only where it occurs first.
+and whatever surrounds it, and a chunk has two lines at least and three on average.
+Chunks are compared by hash across all documents; those found again are then
+compared byte by byte, and each is kept only where it occurs first.
 
 Only hashes and places are shuffled to find repeats.  The texts move twice: once
 to the documents that hold repeats, and never as pairs of documents.

@@ -109,7 +109,7 @@ def settle_fractions(units: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", most_copies: int = 3, seed: int = 0) -> DataFrame:
-    """How often to take each document: ``(id, size, source_size, target, copies)``.
+    """How often to take each document: ``(id, source, size, source_size, target, copies)``.
 
     ``size`` is the number of words, 0 for a null text.  ``weights`` gives the
     sources' weights (see ``source_targets``).  A null source is a source of its
@@ -133,5 +133,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", tex
              .agg(F.first("source").alias("source"), F.sum("size").alias("size"), F.first("p").alias("p")))
     extra = settle_fractions(units, seed).select(F.col("id").alias("key"), F.lit(1).alias("extra"))
     return keyed.join(extra, "key", "left").select(
-        "id", "size", "source_size", "target",
+        "id", "source", "size", "source_size", "target",
         (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"))
