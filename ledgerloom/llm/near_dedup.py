@@ -12,9 +12,10 @@ a candidate pair counts as a link only when its whole sets pass the threshold.
 Groups are never expanded into all pairs:
 
 * equal sets are first reduced to one representative;
-* every member of a shared band is compared with the band's smallest member;
-* only members that are still in another component than the rest of their band
-  are then compared with the members outside their own component.
+* every member of a shared band is compared with one member, drawn by hash;
+* members that are then in another component than most of their band are compared
+  with a few more of its members;
+* only members still apart are compared with all members outside their component.
 
 So no candidate link between two components stays unchecked, while the members
 of a large group cost one or a few comparisons each.
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import distinct_per_text, hashed_words, mix, shingles
@@ -38,6 +39,7 @@ from ledgerloom.operators.staging import Staging
 
 BANDS = 32
 BAND_SIZE = 5
+SAMPLED_MEMBERS = 16
 SET_SCHEMA = "id long, shingle_set binary"
 SKETCH_SCHEMA = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
 _ROUND_SHIFT = np.uint64(54)               # up to 1,023 rounds
@@ -150,10 +152,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("id != rep").select("id", "rep"))
 
     # a band is one key: its number and its hash in one long
-    members = classes.select("rep", "n_shingles", F.posexplode("bands").alias("band", "hash")).select(
-        "rep", "n_shingles", F.xxhash64("band", "hash").alias("key"))
-    shared = (members.groupBy("key").agg(F.min("rep").alias("pivot"), F.max("rep").alias("last"))
-              .where("pivot != last"))
+    band_keys = F.transform("bands", lambda value, band: F.xxhash64(band, value))
+    members = classes.select("rep", "n_shingles", F.explode(band_keys).alias("key"))
+    shared = (members.groupBy("key").agg(F.min_by("rep", F.xxhash64("key", "rep")).alias("pivot"),
+                                        F.min("rep").alias("least"), F.max("rep").alias("last"))
+              .where("least != last"))
     buckets = stage.keep(members.join(shared.select("key", "pivot"), "key"))
     involved = buckets.select(F.col("rep").alias("id")).distinct()
     sets = stage.keep(texts.join(involved, "id", "left_semi")
@@ -165,27 +168,43 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return stage.keep(pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
                           .mapInArrow(_similar(percent), "a long, b long"))
 
+    def unsettled(labels: DataFrame) -> DataFrame:
+        """Bands whose members are not all joined yet; ``main`` is the largest part of each."""
+        placed = (buckets.join(labels, buckets["rep"] == labels["node"], "left")
+                  .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("part")))
+        parts = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
+        largest = parts.groupBy("key").agg(
+            F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        split = placed.join(largest.where("parts > 1").select("key", "main"), "key")
+        return stage.keep(split.join(classes.select("rep", band_keys.alias("keys")), "rep"))
+
+    def apart(split: DataFrame, others: DataFrame, once: Column) -> DataFrame:
+        """Pairs of a member outside the main part and one of ``others`` in another part."""
+        rest = split.where("part != main").select("key", F.col("rep").alias("a"), F.col("part").alias("part_a"),
+                                                  F.col("n_shingles").alias("n_a"), F.col("keys").alias("keys_a"))
+        return (rest.join(others, "key")
+                .where(once & (F.col("part_a") != F.col("part"))
+                       & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("rep")))
+                       & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")))
+                .select("a", F.col("rep").alias("b")).distinct())
+
     near = buckets.withColumnRenamed("rep", "a").withColumnRenamed("pivot", "b")
     links = confirmed(near.where("a != b").select("a", "b").distinct())
     labels = component_labels(links, "a", "b")
-
-    # members that their band's other members have not been joined with yet
-    placed = (buckets.join(labels, buckets["rep"] == labels["node"], "left")
-              .select("key", "rep", "n_shingles", F.coalesce("component", "rep").alias("part")))
-    parts = placed.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("key").agg(
-        F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = stage.keep(placed.join(largest.where("parts > 1").select("key", "main"), "key"))
-    rest = split.where("part != main").select(
-        "key", F.col("rep").alias("a"), F.col("part").alias("part_a"), F.col("n_shingles").alias("n_a"))
-    open_pairs = (rest.join(split, "key")
-                  .where((F.col("part_a") != F.col("part"))
-                         & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("rep")))
-                         & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")))
-                  .select("a", F.col("rep").alias("b")).distinct())
-    more = confirmed(open_pairs.join(links, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        labels = component_labels(links.unionByName(more), "a", "b")
+    # first a few members of the main part, then whatever is still apart
+    split = unsettled(labels)
+    slot = F.pmod(F.xxhash64("rep", "key"), F.lit(SAMPLED_MEMBERS))
+    few = split.where("part = main").groupBy("key", "main", "part", slot.alias("slot")).agg(
+        F.min_by("rep", F.xxhash64("key", "rep")).alias("rep"), F.min_by("n_shingles", F.xxhash64("key", "rep")).alias("n_shingles"))
+    # members that share several bands are paired in the first of them only
+    first_shared = F.array_min(F.array_intersect("keys_a", "keys")) == F.col("key")
+    for everyone in (False, True):
+        if everyone:
+            split = unsettled(labels)
+        more = confirmed(apart(split, split, first_shared) if everyone else apart(split, few, F.lit(True)))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = component_labels(links, "a", "b")
 
     joined = classes.select("rep").join(labels, F.col("rep") == F.col("node"), "left").select(
         F.col("rep").alias("_rep"), F.coalesce("component", "rep").alias("_component"))
