@@ -183,9 +183,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rest = split.where("part != main").select("key", F.col("rep").alias("a"), F.col("part").alias("part_a"),
                                                   F.col("n_shingles").alias("n_a"), F.col("keys").alias("keys_a"))
         return (rest.join(others, "key")
-                .where(once & (F.col("part_a") != F.col("part"))
+                .where((F.col("part_a") != F.col("part"))
                        & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("rep")))
-                       & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")))
+                       & (100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")) & once)
                 .select("a", F.col("rep").alias("b")).distinct())
 
     near = buckets.withColumnRenamed("rep", "a").withColumnRenamed("pivot", "b")
