@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date, date_key, is_month_end, padded_name
 from ledgerloom.functions.text import decode, title_case
 from ledgerloom.operators import scd2
 from ledgerloom.plans import customers
+from ledgerloom.sources.schemas import INTEREST_TYPES, PAYMENT_CHANNELS, PAYMENT_TYPES
 from ledgerloom.sources.tables import Sources
 
 CALENDAR_START = "2020-01-01"
@@ -196,38 +197,38 @@ def stage_dim_account(bank_accounts: DataFrame, load_date) -> DataFrame:
     return scd2.stage(rows, load_date, scd2.valid_until_from_date("closing_date"))
 
 
-def _code_list(values: DataFrame, id_col: str) -> DataFrame:
-    """Distinct non-NULL ids carried by a fact table (a code list with no table of its own)."""
-    return values.select(F.col(id_col).cast("int").alias("_id")).where("_id IS NOT NULL").distinct()
+def _with_unlisted(listed: DataFrame, used: DataFrame, id_col: str, **generic: Column) -> DataFrame:
+    """The code table's rows, and one with generic values for each id in use that it lacks."""
+    key = listed.columns[0]
+    ids = used.select(F.col(id_col).cast("int").alias(key)).where(F.col(key).isNotNull()).distinct()
+    missing = ids.join(listed, key, "left_anti").select(
+        key, *(generic.get(c, F.lit(None)).cast(listed.schema[c].dataType).alias(c) for c in listed.columns[1:]))
+    return listed.unionByName(missing)
 
 
-def stage_dim_pmnt_channel(payments: DataFrame, load_date) -> DataFrame:
-    """Payment channels known from the ids payments carry; names are generic labels."""
-    ids = _code_list(payments, "channel_id")
-    rows = ids.select(F.col("_id").alias("channel_id"),
-                      F.concat(F.lit("Channel "), F.col("_id").cast("string")).alias("channel_name"),
-                      F.lit(None).cast("string").alias("channel_description"))
-    return scd2.stage(rows, load_date)
+def stage_dim_pmnt_channel(channels: DataFrame, payments: DataFrame, load_date) -> DataFrame:
+    """Payment channels of the code table and of the payments."""
+    return scd2.stage(_with_unlisted(
+        channels, payments, "channel_id",
+        channel_name=F.concat(F.lit("Channel "), F.col("channel_id").cast("string"))), load_date)
 
 
-def stage_dim_pmnt_type(payments: DataFrame, load_date) -> DataFrame:
-    """Payment types known from the ids payments carry; names are generic labels."""
-    ids = _code_list(payments, "payment_type_id")
-    rows = ids.select(F.col("_id").alias("pmnt_type_id"),
-                      F.concat(F.lit("Payment type "), F.col("_id").cast("string"))
-                      .alias("pmnt_type_name"),
-                      F.lit(None).cast("string").alias("pmnt_type_description"))
-    return scd2.stage(rows, load_date)
+def stage_dim_pmnt_type(types: DataFrame, payments: DataFrame, load_date) -> DataFrame:
+    """Payment types of the code table and of the payments."""
+    listed = types.toDF("pmnt_type_id", "pmnt_type_name", "pmnt_type_description")
+    return scd2.stage(_with_unlisted(
+        listed, payments, "payment_type_id",
+        pmnt_type_name=F.concat(F.lit("Payment type "), F.col("pmnt_type_id").cast("string"))), load_date)
 
 
-def stage_dim_interest_type(bank_accounts: DataFrame, load_date) -> DataFrame:
-    """Interest types known from the ids accounts carry; the percent stays NULL."""
-    ids = _code_list(bank_accounts, "interest_type_id")
-    rows = ids.select(F.col("_id").alias("intrst_type_id"),
-                      F.concat(F.lit("IT"), F.col("_id").cast("string")).alias("intrst_type_code"),
-                      F.lit(None).cast("decimal(9,4)").alias("intrst_percent"),
-                      F.lit(None).cast("string").alias("intrst_period"))
-    return scd2.stage(rows, load_date)
+def stage_dim_interest_type(types: DataFrame, bank_accounts: DataFrame, load_date) -> DataFrame:
+    """Interest types of the code table and of the accounts; the percent stays NULL."""
+    listed = types.select(F.col("interest_id").alias("intrst_type_id"), F.col("interest_code").alias("intrst_type_code"),
+                          F.lit(None).cast("decimal(9,4)").alias("intrst_percent"),
+                          F.col("calculation_method").alias("intrst_period"))
+    return scd2.stage(_with_unlisted(
+        listed, bank_accounts, "interest_type_id",
+        intrst_type_code=F.concat(F.lit("IT"), F.col("intrst_type_id").cast("string"))), load_date)
 
 
 @dataclass(frozen=True)
@@ -279,15 +280,18 @@ DIMENSIONS: tuple[DimensionSpec, ...] = (
     DimensionSpec("dim_branch", ("branch_id",), ("branch_name", "address_id", "manager_id"),
                   lambda i: stage_dim_branch(i.sources.branches, i.addresses, i.load_date)),
     DimensionSpec("dim_pmnt_channel", ("channel_id",), ("channel_name", "channel_description"),
-                  lambda i: stage_dim_pmnt_channel(i.sources.payments, i.load_date)),
+                  lambda i: stage_dim_pmnt_channel(
+                      i.sources.code_table("payment_channels", PAYMENT_CHANNELS), i.sources.payments, i.load_date)),
     DimensionSpec("dim_bank", ("bank_id",), ("bank_name", "swift_code", "country_id"),
                   lambda i: stage_dim_bank(i.sources.partner_banks, i.load_date)),
     DimensionSpec("dim_pmnt_type", ("pmnt_type_id",), ("pmnt_type_name", "pmnt_type_description"),
-                  lambda i: stage_dim_pmnt_type(i.sources.payments, i.load_date)),
+                  lambda i: stage_dim_pmnt_type(
+                      i.sources.code_table("payment_types", PAYMENT_TYPES), i.sources.payments, i.load_date)),
     DimensionSpec("dim_departments", ("dep_id",), ("dep_name", "dep_desc"),
                   lambda i: stage_dim_departments(i.sources.bank_departments, i.load_date)),
     DimensionSpec("dim_interest_type", ("intrst_type_id",), ("intrst_type_code", "intrst_period"),
-                  lambda i: stage_dim_interest_type(i.sources.bank_accounts, i.load_date)),
+                  lambda i: stage_dim_interest_type(
+                      i.sources.code_table("reference_interest_types", INTEREST_TYPES), i.sources.bank_accounts, i.load_date)),
     DimensionSpec("dim_currency", ("currency_id",), ("currency_code", "currency_name"),
                   lambda i: stage_dim_currency(i.sources.reference_currencies, i.load_date)),
     DimensionSpec("dim_customer", customers.CUSTOMER_KEYS, customers.CUSTOMER_TRACKED,
@@ -304,9 +308,8 @@ DIMENSIONS_BY_NAME = {spec.name: spec for spec in DIMENSIONS}
 # deactivation, closing); ``close_on_end_date`` tracks that end as a change.
 END_DATED = ("dim_employees", "dim_branch", "dim_departments", "dim_account")
 
-# The dimensions whose sources exist in the bank's operational tables; the
-# payment channel, payment type and interest type code lists have no table of
-# their own and are derived from the ids the facts carry.
+# The dimensions of a standard load.  The payment channel, payment type and interest
+# type dimensions can be added; not every bank keeps code tables for them.
 SOURCED_DIMENSIONS = ("dim_address", "dim_country", "dim_customer_type", "dim_risk_category",
                       "dim_employees", "dim_branch", "dim_bank", "dim_departments",
                       "dim_currency", "dim_customer", "dim_account")

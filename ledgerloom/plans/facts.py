@@ -26,6 +26,22 @@ FACT_LOAN_COLUMNS = ("date_id", "initial_date_id", "next_payment_date_id", "loan
 FACT_BALANCE_COLUMNS = ("date_id", "account_id", "currency_id", "customer_id", "branch_id",
                         "current_balance", "interest_accrued", "status")
 
+# Declared so that a table without rows can be read back.
+FACT_SCHEMAS = {
+    "fact_payments": (
+        "payment_id bigint, customer_id bigint, account_id bigint, branch_id bigint, channel_id int, "
+        "country_id int, pmnt_type_id int, counterprty_bnk_id bigint, counterprty_name string, "
+        "counterprty_accnt string, amount decimal(18,2), commission decimal(18,2), date_id int"),
+    "fact_loans": (
+        "initial_date_id int, next_payment_date_id int, loan_officer_id bigint, account_id bigint, "
+        "branch_id bigint, currency_id int, customer_id bigint, interest_id int, "
+        "initial_loan_amount decimal(18,2), principal_paid decimal(18,2), interest_paid decimal(18,2), "
+        "principal_past_due decimal(18,2), interest_past_due decimal(18,2), date_id int"),
+    "fact_account_balance": (
+        "account_id bigint, currency_id int, customer_id bigint, branch_id bigint, "
+        "current_balance decimal(18,2), interest_accrued decimal(18,2), status string, date_id int"),
+}
+
 
 def completed_on(payments: DataFrame, first_day, last_day=None) -> DataFrame:
     """Rows stored with status exactly ``COMPLETED`` and a transaction date in range."""
@@ -133,19 +149,19 @@ def fact_account_balance(bank_accounts: DataFrame, loans: DataFrame, deposits: D
     Each account is left-joined to its loans and then its deposits, so m loans
     and n deposits give max(m,1) * max(n,1) rows, each carrying the account's
     full balance; do not sum balances over this fact without deduplicating.
-    For a range of days the open accounts are expanded to the days they are
-    open (bounded by the range), so one job builds the whole range.
+    For a range of days the joined rows are expanded last to the days their
+    account is open (bounded by the range), so one job builds the whole range.
     """
     flags, facts = _type_flags(account_types)
-    days = _account_days(bank_accounts, first_day, last_day)
+    accounts = _open_accounts(bank_accounts, first_day, last_day)
     loan_side = loans.select(F.col("account_id").alias("_loan_acc"), "interest_past_due")
     dep_side = deposits.select(F.col("account_id").alias("_dep_acc"),
                                F.col("interest_accrued").alias("_dep_interest"))
     flags_side = F.broadcast(flags) if fits_broadcast(flags) else flags
-    rows = (days
-            .join(loan_side, days["account_id"] == loan_side["_loan_acc"], "left")
-            .join(dep_side, days["account_id"] == dep_side["_dep_acc"], "left")
-            .join(flags_side, days["account_type_id"] == flags_side["_type_id"], "left"))
+    rows = _per_day(accounts
+                    .join(loan_side, accounts["account_id"] == loan_side["_loan_acc"], "left")
+                    .join(dep_side, accounts["account_id"] == dep_side["_dep_acc"], "left")
+                    .join(flags_side, accounts["account_type_id"] == flags_side["_type_id"], "left"))
     earns = F.coalesce(F.col("_interest_type"), F.lit(False))
     interest = F.when(earns, F.coalesce(F.col("_dep_interest"), F.col("interest_past_due"),
                                         F.lit(0).cast("decimal(18,2)"))
@@ -170,38 +186,44 @@ def account_balance_snapshot(bank_accounts: DataFrame, account_types: DataFrame,
     the small account-type lookup.
     """
     flags, facts = _type_flags(account_types)
-    days = _account_days(bank_accounts, first_day, last_day, distinct=True)
+    accounts = _open_accounts(bank_accounts, first_day, last_day, distinct=True)
     flags_side = F.broadcast(flags) if fits_broadcast(flags) else flags
-    rows = days.join(flags_side, days["account_type_id"] == flags_side["_type_id"], "left")
+    rows = _per_day(accounts.join(
+        flags_side, accounts["account_type_id"] == flags_side["_type_id"], "left"))
     return rows.select(
         date_key("_day").alias("date_id"),
         "account_id", "currency_id", "customer_id", "branch_id", "current_balance",
         _balance_status(facts).alias("status"))
 
 
-def _account_days(bank_accounts: DataFrame, first_day, last_day=None,
-                  distinct: bool = False) -> DataFrame:
-    """Accounts with one ``_day`` row per day they are open within the range.
+def days_with_open_accounts(bank_accounts: DataFrame, first_day, last_day=None) -> DataFrame:
+    """``date_id`` of every day of the range on which an account is open."""
+    rows = _per_day(_open_accounts(bank_accounts, first_day, last_day).select("_from", "_until").distinct())
+    return rows.select(date_key("_day").alias("date_id")).distinct()
+
 
-    With ``distinct`` repeated account rows are collapsed first, before the
-    expansion to days multiplies them.
+def _open_accounts(bank_accounts: DataFrame, first_day, last_day=None,
+                   distinct: bool = False) -> DataFrame:
+    """Accounts open within the range, with the first and last such day.
+
+    An account that closes before it opens is never open.  With ``distinct``
+    repeated account rows are collapsed.
     """
     accounts = bank_accounts.select("account_id", "currency_id", "customer_id", "branch_id",
                                     "current_balance", "account_type_id", "opening_date",
                                     "closing_date")
     if distinct:
         accounts = accounts.distinct()
-    first = as_date(first_day)
-    last = as_date(last_day) if last_day is not None else first
-    if first == last:
-        return open_on(accounts, first).withColumn("_day", F.lit(first))
-    lo, hi = F.lit(first), F.lit(last)
-    open_any = accounts.where((F.col("opening_date") <= hi)
-                              & (F.col("closing_date").isNull()
-                                 | (F.col("closing_date") >= lo)))
-    return open_any.withColumn("_day", F.explode(F.sequence(
-        F.greatest(F.col("opening_date"), lo),
-        F.least(F.coalesce(F.col("closing_date"), hi), hi))))
+    first = F.lit(as_date(first_day))
+    last = F.lit(as_date(last_day)) if last_day is not None else first
+    return (accounts.where(F.col("opening_date").isNotNull())
+            .withColumn("_from", F.greatest(F.col("opening_date"), first))
+            .withColumn("_until", F.least(F.coalesce(F.col("closing_date"), last), last))
+            .where(F.col("_from") <= F.col("_until")))
+
+
+def _per_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_day", F.explode(F.sequence("_from", "_until")))
 
 
 def _balance_status(facts) -> F.Column:

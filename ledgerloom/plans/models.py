@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -15,6 +15,7 @@ from ledgerloom.functions.text import squeeze_upper
 from ledgerloom.operators.relational import latest_rows
 from ledgerloom.plans.payments import SUM_TYPE, completed_payments
 from ledgerloom.plans.portfolio import is_delinquent
+from ledgerloom.session import new_work_dir
 
 # Repayment progress carries most of the signal; account and customer columns
 # beyond the risk category added noise on held-out loans, so they are computed
@@ -87,7 +88,11 @@ def loan_delinquency_scores(features: DataFrame, holdout_modulus: int = 5) -> Da
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
                                regParam=0.01, elasticNetParam=0.0)
     fitted = Pipeline(stages=[*indexers, encoder, assembler, scaler, model]).fit(train)
-    scored = fitted.transform(held_out)
+    # The fitted model refers to its training session; the saved one does not,
+    # so it can be sent to executors from any session.
+    path = new_work_dir(features.sparkSession, "loan-model")
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(held_out)
     return scored.select("loan_id",
                          vector_to_array("probability")[1].cast("double").alias("score"))
 

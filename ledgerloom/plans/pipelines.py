@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,9 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
     """Load the calendar and the history dimensions for ``load_date`` as one run.
 
     Logs ``START``, quarantines customer rows with a bad KYC date, merges every
-    dimension into the history of the newest committed run, writes all of
-    them under a new run id and logs ``END`` last; until then readers keep
-    seeing the previous run.
+    dimension into its history from the newest committed run that wrote it,
+    writes all of them under a new run id and logs ``END`` last; until then
+    readers keep seeing the previous run.  A failure logs ``FAILED`` instead.
 
     Options: ``skip_repeated_closed`` stops rows that arrive already closed
     from being inserted again on every run; ``close_on_end_date`` makes a new
@@ -58,43 +59,50 @@ def load_dimensions(sources: Sources, warehouse: Warehouse, load_date,
     """
     d = as_date(load_date)
     run_id = new_run_id()
-    previous = warehouse.latest_run()
     warehouse.log(DIMENSION_LOAD, "START", 0, "START", f"Started load for {d.isoformat()}",
                   run_id=run_id, execution_date=_midnight(d), created_at=now_utc())
-    inputs = dimensions.load_inputs(sources, d, consistent_code_ids)
 
-    def write(name: str) -> tuple[int, int]:
+    def write(inputs: dimensions.LoadInputs, name: str) -> tuple[int, int]:
         if name == "dim_date":
             return warehouse.write_dim("dim_date", dimensions.dim_date(sources.spark), run_id,
                                        open_col=None)
         spec = dimensions.DIMENSIONS_BY_NAME[name]
         staged = spec.stage(inputs)
-        history = warehouse.read_dim(name, previous) if previous else None
+        history = warehouse.read_dim(name)
         if history is not None and skip_repeated_closed:
-            staged = _drop_repeated_closed(staged, history, spec.keys)
+            staged = _drop_repeated_closed(staged, history)
         tracked = spec.tracked
         if close_on_end_date and name in dimensions.END_DATED:
             tracked = (*tracked, scd2.VALID_UNTIL)
         merged = scd2.scd2_merge(history, staged, spec.keys, tracked, d)
         return warehouse.write_dim(name, merged, run_id)
 
-    warehouse.write_quarantine("crm_customers", customers.quarantine_rows(inputs.customer_source),
-                               run_id)
     names = (["dim_date"] if with_calendar else []) + list(tables)
-    # The tables are independent, and most are small: writing several at once
-    # keeps the cluster busy.  Any failure propagates before END is logged.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(names)))) as pool:
-        sizes = dict(zip(names, pool.map(write, names)))
+    try:
+        inputs = dimensions.load_inputs(sources, d, consistent_code_ids)
+        warehouse.write_quarantine(
+            "crm_customers", customers.quarantine_rows(inputs.customer_source), run_id)
+        # The tables are independent, and most are small: writing several at once
+        # keeps the cluster busy.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(names)))) as pool:
+            sizes = dict(zip(names, pool.map(partial(write, inputs), names)))
+    except Exception as exc:
+        message = _first_line(exc)
+        warehouse.log(DIMENSION_LOAD, "FAILED", 0, message, f"Failed load for {d.isoformat()}",
+                      run_id=run_id, execution_date=_midnight(d), created_at=now_utc())
+        raise LoadError(f"Dimension load failed: {message}") from exc
     warehouse.log(DIMENSION_LOAD, "END", 0, "END", f"Ended load for {d.isoformat()}",
                   run_id=run_id, execution_date=_midnight(d), created_at=now_utc())
     return DimensionRun(run_id, sizes)
 
 
-def _drop_repeated_closed(staged: DataFrame, history: DataFrame, keys) -> DataFrame:
+def _drop_repeated_closed(staged: DataFrame, history: DataFrame) -> DataFrame:
     closed = staged.where(~(F.col(scd2.VALID_UNTIL) == F.lit(dt.date(9999, 12, 31))))
     still_open = staged.where(F.col(scd2.VALID_UNTIL) == F.lit(dt.date(9999, 12, 31)))
-    cols = [*keys, *[c for c in staged.columns if c not in keys and c != scd2.VALID_FROM]]
-    fresh = closed.join(history.select(*cols), cols, "left_anti")
+    cols = [c for c in staged.columns if c != scd2.VALID_FROM]
+    known = history.select(*(F.col(c).alias(f"_known_{c}") for c in cols))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in cols])
+    fresh = closed.join(known, same, "left_anti")
     return still_open.unionByName(fresh.select(*staged.columns))
 
 
@@ -104,6 +112,10 @@ def dimension_sizes(spark: SparkSession, run: DimensionRun) -> DataFrame:
     return spark.createDataFrame(data, SIZE_SCHEMA)
 
 
+def _first_line(exc: Exception) -> str:
+    return str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+
+
 def _midnight(d: dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
 
@@ -114,7 +126,7 @@ def _audited(warehouse: Warehouse, process: str, prefix: str, run_id: str, actio
     try:
         count = action()
     except Exception as exc:  # the run log records every failure before re-raising
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+        message = _first_line(exc)
         warehouse.log(process, "FAILED", 0, message, failure_details, run_id=run_id,
                       execution_date=execution_date)
         raise LoadError(f"{prefix}: {message}") from exc
@@ -161,20 +173,15 @@ def load_fact_loans(sources: Sources, warehouse: Warehouse, p_date,
 
 def load_fact_account_balance(sources: Sources, warehouse: Warehouse, p_date,
                               run_id: str | None = None) -> int:
-    """Replace one day's balance snapshot; a day without rows fails and changes nothing.
-
-    The write replaces only the partitions present in the data, so an empty
-    day leaves the table untouched before the error is raised.
-    """
+    """Replace one day's balance snapshot; a day without open accounts fails before the write."""
     d = as_date(p_date)
     run_id = run_id or new_run_id()
     def action():
+        if facts.open_on(sources.bank_accounts, d).isEmpty():
+            raise LoadError(f"No account balance data found for date: {d.isoformat()}")
         rows = facts.fact_account_balance(sources.bank_accounts, sources.loans, sources.deposits,
                                           sources.account_types, d)
-        n = warehouse.replace_fact_days("fact_account_balance", rows)
-        if n == 0:
-            raise LoadError(f"No account balance data found for date: {d.isoformat()}")
-        return n
+        return warehouse.replace_fact_days("fact_account_balance", rows)
     return _audited(warehouse, BALANCE_PROCESS, "Account balance load failed", run_id, action,
                     success_details=lambda n: (f"Loaded account balances for {d.isoformat()}"
                                                f" | Accounts: {n}"),
@@ -218,19 +225,28 @@ def backfill_fact_payments(sources: Sources, warehouse: Warehouse, first_day, la
     first, last = as_date(first_day), as_date(last_day)
     run_id = run_id or new_run_id()
     rows = facts.fact_payments(sources.payments, sources.partner_banks, first, last)
-    return _backfill_payment_days(sources, warehouse, rows, first, last, run_id)
+    return _backfill_payment_days(warehouse, rows, _days(first, last), run_id)
 
 
-def _backfill_payment_days(sources, warehouse, rows, first, last, run_id):
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def _backfill_payment_days(warehouse, rows, days, run_id):
+    first, last = days[0], days[-1]
     try:
+        stale = _loaded_days(warehouse, "fact_payments", days)
+        if stale:       # days of an earlier load that have no payments any more lose their rows
+            stale -= {r["date_id"] for r in rows.select("date_id").distinct().collect()}
         warehouse.replace_fact_days("fact_payments", rows)
+        for date_id in sorted(stale):
+            warehouse.replace_fact_day("fact_payments", rows.limit(0), date_id)
     except Exception as exc:
-        message = str(exc).strip().splitlines()[0]
+        message = _first_line(exc)
         warehouse.log(PAYMENTS_PROCESS, "FAILED", 0, message, run_id=run_id)
         raise LoadError(f"Payment fact load failed: {message}") from exc
-    written = warehouse.read_fact("fact_payments").where(
-        F.col("date_id").between(date_key_of(first), date_key_of(last)))
-    counts = _day_counts(written, first, last)
+    written = _read_days(warehouse, "fact_payments", first, last)
+    counts = {day: n for day, n in _day_counts(written, first, last).items() if day in set(days)}
     warehouse.log_rows([{"process_name": PAYMENTS_PROCESS, "execution_date": _midnight(day),
                          "records_processed": n, "status": "SUCCESS", "error_message": None,
                          "details": f"Loaded payment facts for {day.isoformat()}",
@@ -239,6 +255,19 @@ def _backfill_payment_days(sources, warehouse, rows, first, last, run_id):
     return counts
 
 
+def _read_days(warehouse: Warehouse, table: str, first: dt.date, last: dt.date) -> DataFrame:
+    return (warehouse.read_fact(table, facts.FACT_SCHEMAS[table])
+            .where(F.col("date_id").between(date_key_of(first), date_key_of(last))))
+
+
+def _loaded_days(warehouse: Warehouse, table: str, days: list[dt.date]) -> set[int]:
+    """Date keys of those days that the table already holds rows for."""
+    if not warehouse.exists(warehouse.fact_path(table)):
+        return set()
+    rows = _read_days(warehouse, table, days[0], days[-1]).select("date_id").distinct().collect()
+    return {r["date_id"] for r in rows} & {date_key_of(day) for day in days}
+
+
 def backfill_account_balances(sources: Sources, warehouse: Warehouse, first_day, last_day,
                               run_id: str | None = None) -> dict[dt.date, int]:
     """Balance snapshots for every day of a range in one job, each day replaced.
@@ -250,10 +279,17 @@ def backfill_account_balances(sources: Sources, warehouse: Warehouse, first_day,
     run_id = run_id or new_run_id()
     rows = facts.fact_account_balance(sources.bank_accounts, sources.loans, sources.deposits,
                                       sources.account_types, first, last)
-    warehouse.replace_fact_days("fact_account_balance", rows)
-    written = warehouse.read_fact("fact_account_balance").where(
-        F.col("date_id").between(date_key_of(first), date_key_of(last)))
-    counts = _day_counts(written, first, last)
+    try:
+        filled = {r["date_id"] for r in facts.days_with_open_accounts(
+            sources.bank_accounts, first, last).collect()}
+        warehouse.replace_fact_days("fact_account_balance", rows)
+    except Exception as exc:
+        message = _first_line(exc)
+        warehouse.log(BALANCE_PROCESS, "FAILED", 0, message, run_id=run_id)
+        raise LoadError(f"Account balance load failed: {message}") from exc
+    # a day that is empty now fails, even if an earlier load left rows for it
+    counts = {day: n if date_key_of(day) in filled else 0 for day, n in _day_counts(
+        _read_days(warehouse, "fact_account_balance", first, last), first, last).items()}
     warehouse.log_rows([
         {"process_name": BALANCE_PROCESS, "execution_date": _midnight(day),
          "records_processed": n, "status": "SUCCESS" if n else "FAILED",
@@ -303,8 +339,7 @@ def resumable_backfill_fact_payments(sources: Sources, warehouse: Warehouse, fir
         if len(chunk) < (hi - lo).days + 1:
             # finished days inside the chunk's span stay as they are
             rows = rows.where(F.col("date_id").isin([date_key_of(x) for x in chunk]))
-        counts = _backfill_payment_days(sources, warehouse, rows, lo, hi, run_id)
-        chunk_counts = {x: counts.get(x, 0) for x in chunk}
+        chunk_counts = _backfill_payment_days(warehouse, rows, chunk, run_id)
         warehouse.mark_finished(job, chunk_counts, run_id)
         loaded.update(chunk_counts)
     return loaded
@@ -313,9 +348,7 @@ def resumable_backfill_fact_payments(sources: Sources, warehouse: Warehouse, fir
 def fact_rows_between(warehouse: Warehouse, table: str, first_day, last_day,
                       columns) -> DataFrame:
     """Fact rows of a date range (partition-pruned), in the fact's column order."""
-    lo, hi = date_key_of(as_date(first_day)), date_key_of(as_date(last_day))
-    return (warehouse.read_fact(table).where(F.col("date_id").between(lo, hi))
-            .select(*columns))
+    return _read_days(warehouse, table, as_date(first_day), as_date(last_day)).select(*columns)
 
 
 __all__ = ["load_dimensions", "dimension_sizes", "load_fact_payments", "load_fact_loans",

@@ -25,9 +25,9 @@ def branch_balance_summary(bank_accounts: DataFrame, p_date) -> DataFrame:
 
 
 def is_delinquent() -> F.Column:
-    past_due = (F.coalesce(F.col("principal_past_due"), _zero())
-                + F.coalesce(F.col("interest_past_due"), _zero()))
-    return past_due > 0
+    """Principal or interest is past due; NULL counts as 0."""
+    return ((F.coalesce(F.col("principal_past_due"), _zero()) > 0)
+            | (F.coalesce(F.col("interest_past_due"), _zero()) > 0))
 
 
 def loan_portfolio_summary(loans: DataFrame, bank_accounts: DataFrame) -> DataFrame:

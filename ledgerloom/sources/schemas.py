@@ -48,6 +48,11 @@ SOURCE_SCHEMAS: dict[str, str] = {
         f"amount {MONEY}, commission {MONEY}, status string, last_update timestamp"),
 }
 
+# Code tables that may be missing.
+PAYMENT_CHANNELS = "channel_id int, channel_name string, channel_description string"
+PAYMENT_TYPES = "payment_type_id int, type_name string, type_description string"
+INTEREST_TYPES = "interest_id int, interest_code string, calculation_method string"
+
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
 

@@ -8,6 +8,8 @@ selections written later reach the Parquet reader through Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS, source_schema
 
@@ -54,5 +56,16 @@ class Sources:
             raise AttributeError(table)
         return scan(self.spark, self.location, table)
 
+    def code_table(self, name: str, columns: str) -> DataFrame:
+        """A code table that not every bank keeps, as ``columns`` (DDL); empty if it is missing."""
+        schema = StructType.fromDDL(columns)
+        path = table_path(self.location, name)
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        if not hadoop_path.getFileSystem(conf).exists(hadoop_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path).select(
+            *(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+
     def table(self, name: str) -> DataFrame:
         return scan(self.spark, self.location, name)

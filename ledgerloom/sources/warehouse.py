@@ -116,11 +116,15 @@ class Warehouse:
 
     # dimensions --------------------------------------------------------
     def read_dim(self, table: str, run_id: str | None = None) -> DataFrame | None:
-        """A dimension as of a committed run (the newest by default); None if never loaded."""
-        run_id = run_id or self.latest_run()
-        if run_id is None or not self.exists(self.dim_path(table, run_id)):
-            return None
-        return self.spark.read.parquet(self.dim_path(table, run_id))
+        """A dimension as a given run wrote it, by default the newest committed run that did.
+
+        A run may cover some tables only; the others keep their earlier state.
+        None if no such run wrote the table.
+        """
+        for run in [run_id] if run_id else reversed(self.committed_runs()):
+            if self.exists(self.dim_path(table, run)):
+                return self.spark.read.parquet(self.dim_path(table, run))
+        return None
 
     def write_dim(self, table: str, rows: DataFrame, run_id: str,
                   open_col: str | None = "valid_until") -> tuple[int, int]:
@@ -148,7 +152,7 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.root}/quarantine/{table}/run_id={run_id}")
 
     # facts -------------------------------------------------------------
-    def read_fact(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read_fact(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

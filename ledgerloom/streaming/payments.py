@@ -1,24 +1,21 @@
 """Streaming payment fact and daily totals from the landed payment rows.
 
-A built-in streaming aggregation keeps, per payment, the newest completed
-row seen so far (status trimmed and upper-cased ``COMPLETED``): ``max_by``
-over ``last_update``, in update mode, so each micro-batch emits the payments
-whose newest completion it saw.  PENDING rows never reach it, re-deliveries
-re-emit the same row, and a completion that lands days late updates its
-payment.  The aggregation key includes the payment's event day (transaction
-date, or landing day when it has none) under a watermark, so state for old
-days is dropped; the lateness allowed is far above the days a completion
-takes to land.
-
-``foreachBatch`` then writes, into folders of its own batch id (overwritten
-on replay, so a restart from the checkpoint is exactly-once):
-
-* ``changes/batch_id=<n>``: the emitted rows; the payment fact is the newest
-  of them per payment, a view readers can query while the stream runs;
+The stream only filters: completed rows (status trimmed and upper-cased
+``COMPLETED``) go to ``foreachBatch``.  It keeps no state and no watermark, so a
+payment counts however late it lands and whatever date it carries.
+
+Each micro-batch writes, into folders of its own batch id (overwritten on
+replay, so a restart from the checkpoint is exactly-once):
+
+* ``changes/batch_id=<n>/id_range=<r>``: the newest completed row of each payment
+  in the batch; the payment fact is the newest of them per payment, a view
+  readers can query while the stream runs;
 * ``day_deltas/batch_id=<n>``: per transaction date, the change in completed
-  payments, amount and non-NULL amounts, found by comparing each emitted row
-  with the payment's previous newest row from earlier batches; daily totals
-  are the sums of the deltas.
+  payments, amount and non-NULL amounts, found by comparing each new row with the
+  payment's previous newest row; daily totals are the sums of the deltas.
+
+Payment ids grow with time, so a batch touches few id ranges, and only the log's
+folders of those ranges are read to find previous rows.
 """
 
 from __future__ import annotations
@@ -37,21 +34,15 @@ KEPT = ("payment_id", "transaction_date", "customer_id", "account_id", "amount",
         "counterparty_bank_id", "last_update")
 CHANGE_SCHEMA = ("payment_id bigint, transaction_date date, customer_id bigint, "
                  "account_id bigint, amount decimal(18,2), commission decimal(18,2), "
-                 "counterparty_bank_id bigint, last_update timestamp, batch_id int")
+                 "counterparty_bank_id bigint, last_update timestamp, batch_id int, id_range bigint")
 DELTA_SCHEMA = ("transaction_date date, payments bigint, amount decimal(38,2), amounts bigint, "
                 "batch_id int")
-WATERMARK = "30 days"
+IDS_PER_RANGE = 1_000_000
 
 
-def newest_completions(landed: DataFrame) -> DataFrame:
-    """Streaming aggregate: per payment (and event day) its newest completed row."""
-    completed = landed.where(normalized_status("status") == COMPLETED).select(
-        *KEPT, F.coalesce(F.col("transaction_date"), F.to_date("last_update"))
-        .cast("timestamp").alias("_event_day"))
-    newest = F.max_by(F.struct(*[F.col(c) for c in KEPT[1:]]), F.col("last_update"))
-    return (completed.withWatermark("_event_day", WATERMARK)
-            .groupBy("payment_id", "_event_day").agg(newest.alias("_row"))
-            .select("payment_id", *[F.col(f"_row.{c}").alias(c) for c in KEPT[1:]]))
+def completions(landed: DataFrame) -> DataFrame:
+    """Completed rows of the landed ones, with the columns that are kept."""
+    return landed.where(normalized_status("status") == COMPLETED).select(*KEPT)
 
 
 class PaymentStream:
@@ -77,22 +68,23 @@ class PaymentStream:
         return self._read(self.changes_path, CHANGE_SCHEMA)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Land the batch's rows first, then derive the deltas from the files:
-        # the rows of a stateful micro-batch are consumed once.
+        # Land the batch's rows first, then derive the deltas from the files,
+        # so the landed input is read once.
         batch_path = f"{self.changes_path}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(batch_path)
-        emitted = self.spark.read.schema(CHANGE_SCHEMA.replace(", batch_id int", "")).parquet(
+        newest = Window.partitionBy("payment_id").orderBy(F.col("last_update").desc())
+        (batch.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank")
+         .withColumn("id_range", F.floor(F.col("payment_id") / IDS_PER_RANGE))
+         .write.mode("overwrite").partitionBy("id_range").parquet(batch_path))
+        newest_now = self.spark.read.schema(CHANGE_SCHEMA.replace(", batch_id int", "")).parquet(
             batch_path)
-        earlier = self._changes().where(F.col("batch_id") < batch_id)
-        previous = (earlier.join(emitted.select("payment_id").distinct(), "payment_id",
-                                 "left_semi")
+        ranges = [r["id_range"] for r in newest_now.select("id_range").distinct().collect()]
+        earlier = self._changes().where((F.col("batch_id") < batch_id)
+                                        & F.col("id_range").isin(ranges))
+        previous = (earlier.join(newest_now.select("payment_id"), "payment_id", "left_semi")
                     .withColumn("_rank", F.row_number().over(
                         Window.partitionBy("payment_id")
                         .orderBy(F.col("last_update").desc(), F.col("batch_id").desc())))
                     .where("_rank = 1").drop("_rank", "batch_id"))
-        newest_now = (emitted.withColumn("_rank", F.row_number().over(
-            Window.partitionBy("payment_id").orderBy(F.col("last_update").desc())))
-            .where("_rank = 1").drop("_rank"))
         old = previous.select("payment_id", *[F.col(c).alias(f"_old_{c}") for c in KEPT[1:]])
         paired = newest_now.join(old, "payment_id", "left").where(
             F.col("_old_last_update").isNull()
@@ -112,7 +104,7 @@ class PaymentStream:
             max_files_per_trigger: int | None = None, available_now: bool = True):
         """Start (or resume from the checkpoint) the stream over a landing location."""
         landed = read_stream(self.spark, location, table, max_files_per_trigger)
-        writer = (newest_completions(landed).writeStream.outputMode("update")
+        writer = (completions(landed).writeStream.outputMode("append")
                   .option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self._write_batch))
         writer = writer.trigger(availableNow=True) if available_now else writer
