@@ -27,11 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cuts runs of lines that an earlier document holds; texts made up mostly of them go on whole.
+    """Cuts runs of lines that an earlier document holds, up to a quarter of a text's lines.
 
-    Those are copies, and the next stage decides over them.
+    A text that would lose more goes on whole: it may be a near copy, and cutting it
+    would hide that from the next stage.
     """
-    shorter = dedup_lines(docs, most_removed=0.5)
+    shorter = dedup_lines(docs, most_removed=0.25)
     chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).alias("n_chars")
     return shorter.select(*(chars if c == "n_chars" else c for c in docs.columns))
 
