@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from ledgerloom.llm.near_dedup import near_duplicates, sketch
+from ledgerloom.llm.near_dedup import differing_marks, marks, most_differing_marks, near_duplicates, sketch
 from ledgerloom.llm.words import mix
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -79,3 +79,20 @@ def test_sketches_agree_as_often_as_sets_overlap(sizes):
         assert (out != np.iinfo(np.uint64).max).all()
         shares.append((out[0] == out[1]).mean())
     assert abs(np.mean(shares) - common / sum(sizes)) < 0.03
+
+
+def test_marks_of_linked_sets_stay_within_the_bound(spark):
+    most, values = most_differing_marks(80, 160), mix(np.arange(1, 1001, dtype=np.uint64))
+    rows = []
+    for common in (300, 800):
+        side = (1000 - common) // 2
+        for seed in range(40):
+            hashed = mix(values ^ np.uint64(seed))
+            a, b = hashed[:side + common], hashed[side:]
+            pair = marks(sketch(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 160))
+            rows.append((common, *pair.tolist()))
+    found = spark.createDataFrame(rows, "common int, a array<long>, b array<long>").select(
+        "common", differing_marks("a", "b", 160).alias("n")).collect()
+    linked, other = ([r["n"] for r in found if r["common"] == common] for common in (800, 300))
+    assert max(linked) <= most < min(other)
+    assert abs(np.mean(linked) - 160 * 0.2 * 15 / 16) < 4
