@@ -7,21 +7,24 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date
 from ledgerloom.functions.text import squeeze_upper
 from ledgerloom.operators.relational import latest_rows
-from ledgerloom.plans.payments import SUM_TYPE, completed_payments
+from ledgerloom.operators.staging import Staging
+from ledgerloom.plans.payments import SUM_TYPE, completed_payments, latest_payment_rows
 from ledgerloom.plans.portfolio import is_delinquent
 from ledgerloom.session import new_work_dir
 
-# Repayment progress carries most of the signal; account and customer columns
-# beyond the risk category added noise on held-out loans, so they are computed
-# by loan_features but not fed to the model.
-NUMERIC_LOAN_FEATURES = ("log_amount", "paid_share", "interest_share", "log_remaining")
-CATEGORICAL_LOAN_FEATURES = ("risk_category",)
+NUMERIC_LOAN_FEATURES = ("log_amount", "paid_share", "interest_share", "log_remaining", "account_age_days",
+                         "days_to_next_payment", "log_abs_balance", "balance_negative", "account_closed",
+                         "missing_next_payment", "missing_officer")
+CATEGORICAL_LOAN_FEATURES = ("customer_type", "risk_category", "currency_id")
+# Strengths of the penalty to choose from; strong ones leave useless features out.
+PENALTIES = (0.003, 0.01, 0.03)
 
 
 def _safe_log(col) -> F.Column:
@@ -71,6 +74,9 @@ def loan_features(loans: DataFrame, bank_accounts: DataFrame, crm_customers: Dat
 def loan_delinquency_scores(features: DataFrame, holdout_modulus: int = 5) -> DataFrame:
     """Train a logistic model on loans with ``loan_id % m != 0``, score the others.
 
+    The model is given every feature; how strongly it drops weak ones is chosen by
+    cross-validation within the training loans.
+
     Training and scoring are distributed Spark ML stages; the model is a
     handful of coefficients, so it is the only thing held on the driver.
     """
@@ -85,9 +91,15 @@ def loan_delinquency_scores(features: DataFrame, holdout_modulus: int = 5) -> Da
                                            *[f"{c}_vec" for c in CATEGORICAL_LOAN_FEATURES]],
                                 outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
-                               regParam=0.01, elasticNetParam=0.0)
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, scaler, model]).fit(train)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+                               elasticNetParam=1.0)
+    prepare = Pipeline(stages=[*indexers, encoder, assembler, scaler]).fit(train)
+    search = CrossValidator(estimator=model, numFolds=3, seed=7, parallelism=3,
+                            estimatorParamMaps=ParamGridBuilder().addGrid(model.regParam, PENALTIES).build(),
+                            evaluator=BinaryClassificationEvaluator(labelCol="label"))
+    ready = Staging(features.sparkSession, "loan-features").keep(
+        prepare.transform(train).select("loan_id", "label", "features"))
+    fitted = PipelineModel([*prepare.stages, search.fit(ready).bestModel])
     # The fitted model refers to its training session; the saved one does not,
     # so it can be sent to executors from any session.
     path = new_work_dir(features.sparkSession, "loan-model")
@@ -106,17 +118,18 @@ def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score
 
 
 def payment_anomaly_scores(payments: DataFrame) -> DataFrame:
-    """How unusual each completed payment is for its account and its payer.
+    """How unusual each payment is for its account and its payer, whatever its status.
 
-    Robust to hot accounts: per-account and per-payer statistics are partial
+    A payment counts with its newest row; those rows are written once and read for
+    every statistic.  Robust to hot accounts: per-account and per-payer statistics are partial
     aggregates (one row per key), joined back to the payments.  The score is
     the larger absolute z-score of the log amount against the account's and
     the payer's history, plus one when the counterparty is new for the account.
     """
-    paid = completed_payments(payments).select(
+    paid = Staging(payments.sparkSession, "payment-anomalies").keep(latest_payment_rows(payments).select(
         "payment_id", "transaction_date", "customer_id", "account_id", "amount",
         squeeze_upper("counterparty_account").alias("counterparty"),
-        F.log1p(F.abs(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)))).alias("_x"))
+        F.log1p(F.abs(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)))).alias("_x")))
 
     def stats(key: str, prefix: str) -> DataFrame:
         return (paid.groupBy(F.col(key).alias(f"_{prefix}_key"))

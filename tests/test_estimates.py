@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import jobs
 from ledgerloom.operators import scd2
-from ledgerloom.plans import history, models, payments
+from ledgerloom.plans import history, models
 from ledgerloom.sources.tables import Sources
 from tests.conftest import data_root, duck_views
 
@@ -70,13 +70,26 @@ def test_delinquency_model_ranks_held_out_loans(spark):
     assert models.roc_auc(labelled) >= 0.70
 
 
-def test_anomaly_scores_cover_every_completed_payment(spark, sf001):
+def test_anomaly_scores_cover_every_payment(spark, sf001):
     src = Sources(spark, sf001)
     scored = models.payment_anomaly_scores(src.payments)
-    assert scored.count() == payments.completed_payments(src.payments).count()
+    assert scored.count() == src.payments.select("payment_id").distinct().count()
     assert scored.select("payment_id").distinct().count() == scored.count()
 
 
+def test_an_outlier_has_the_highest_anomaly_score(spark):
+    day = dt.date(2025, 1, 15)
+    rows = [(i, day, 1 + i % 2, 1 + i % 2, 100.0 + i % 7, "RO01", "PENDING" if i % 3 else "COMPLETED",
+             dt.datetime(2025, 1, 15)) for i in range(60)]
+    rows[31] = (31, day, 2, 2, 90_000.0, "RO01", "FAILED", dt.datetime(2025, 1, 15))
+    rows.append((5, day, 2, 2, 90_000.0, "RO01", "PENDING", dt.datetime(2025, 1, 14)))   # an older row
+    made = spark.createDataFrame(rows, "payment_id bigint, transaction_date date, customer_id bigint, "
+                                 "account_id bigint, amount double, counterparty_account string, "
+                                 "status string, last_update timestamp")
+    got = models.payment_anomaly_scores(made).orderBy("score", ascending=False).collect()
+    assert len(got) == 60 and got[0]["payment_id"] == 31 and got[0]["score"] > 2 * got[1]["score"]
+
+
 def test_segments_give_one_segment_per_customer(spark, sf001):
     seg = jobs.run_customer_segments(spark, sf001)
     assert seg.count() == Sources(spark, sf001).crm_customers.select("customer_id").distinct().count()
