@@ -89,7 +89,8 @@ def _quotes(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_
             .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
     common = F.size(F.array_intersect(weighted_shingles(F.col("window"), shingle_words),
                                       weighted_shingles(F.col("words"), shingle_words)))
-    total = 2 * (F.col("size") - shingle_words + 1)
+    # a document shorter than the item has a shorter window
+    total = F.size("window") + F.size("words") - 2 * (shingle_words - 1)
     return stage.keep(
         near.select("id", "print", "item", "start", "size", common.alias("common"), total.alias("total"))
         .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))

@@ -60,3 +60,10 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f", "")], DOCS), spark.createDataFrame([], ITEMS)
     assert find_quotes(docs, items).count() == 0 and drop_quoting(docs, items).count() == 1
     assert find_quotes(docs.limit(0), spark.createDataFrame([(1, "a b c d e f", "")], ITEMS)).count() == 0
+
+
+def test_document_shorter_than_the_item(spark):
+    words = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(words[:85]), ""), (2, " ".join(words[:70]), "")], DOCS)
+    got = find_quotes(docs, spark.createDataFrame([(7, " ".join(words), "")], ITEMS)).collect()
+    assert [(r["doc_id"], round(r["similarity"], 4)) for r in got] == [(1, round(81 / 96, 4))]
