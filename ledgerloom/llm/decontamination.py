@@ -3,10 +3,10 @@
 A quote is a window of a document, as long as the item, whose word shingles are
 nearly the item's.  Such a window shares at least one shingle with the item, so
 windows are laid only where a shingle of an item occurs, aligned with its place in
-the item.  Each window gets a SimHash fingerprint of its words.  Fingerprints of 64
-bits are cut into 6 blocks.  Two that differ in at most 11 bits have a block that
-differs in at most one, so joining blocks with all their one-bit neighbours finds
-every item within that radius; one or two changed words hardly ever lead beyond it.
+the item.  If a share of the item's shingles must be in the window, only the others can
+be missing; so of any shingles that are one more than may be missing, the window holds
+at least one.  Each item is therefore looked up by that many of its shingles, those that
+the fewest items have, and no similar pair is lost.
 The pairs found are then compared exactly, by the weighted Jaccard similarity of their shingles (a shingle
 weighs as often as it occurs).
 
@@ -21,36 +21,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.words import let, shingle_hashes
 from ledgerloom.operators.staging import Staging
 
-BLOCKS = 6
-BLOCK_BITS = 11             # the last block has 9
-RADIUS = 2 * BLOCKS - 1
-
 
 def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[^\x00-/:-@\[-`{-\x7F]+"), F.lit(0))
 
 
-def fingerprint(words: Column) -> Column:
-    """SimHash: bit i is set if it is set in the hashes of more than half of the words."""
-    def bits(hashes: Column) -> Column:
-        set_in = lambda i: F.size(F.filter(hashes, lambda h: F.getbit(h, i) == 1))
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda found, i: found.bitwiseOR(
-            F.call_function("shiftleft", (2 * set_in(i) > F.size(hashes)).cast("long"), i)))
-    return let(F.transform(words, lambda w: F.xxhash64(w)), bits)
-
-
-def _blocks(print_: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda i: F.struct(i.alias("block"), F.call_function(
-        "shiftrightunsigned", print_, i * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1).alias("bits")))
-
-
-def _neighbours(print_: Column) -> Column:
-    """Each block as it is and with each of its bits turned."""
-    turned = [0, *(2**k for k in range(BLOCK_BITS))]
-    return F.flatten(F.transform(_blocks(print_), lambda b: F.array(*(
-        F.struct(b["block"].alias("block"), b["bits"].bitwiseXOR(t).alias("bits")) for t in turned))))
-
-
 def weighted_shingles(words: Column, size: int) -> Column:
     """Shingles as text, each with the number of equal ones before it, so that a set keeps the weights."""
     all_ = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - size),
@@ -66,7 +41,7 @@ def _quotes(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"), F.col(text_col).alias("text"))
     listed = stage.keep(items.select(F.col(item_col).alias("item"), plain_words(F.col(item_text_col)).alias("words"))
                         .where(F.size("words") >= shingle_words)
-                        .withColumn("size", F.size("words")).withColumn("item_print", fingerprint(F.col("words"))))
+                        .withColumn("size", F.size("words")))
     anchors = stage.keep(listed.select("size", F.posexplode(shingle_hashes(F.col("words"), shingle_words)).alias("offset", "hash"))
                          .distinct())
 
@@ -81,12 +56,19 @@ def _quotes(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, item_
                .select("id", "print", plain_words(F.col("text")).alias("words"), F.explode("places").alias("p"))
                .select("id", "print", F.col("p.start").alias("start"), F.col("p.size").alias("size"),
                        F.slice("words", F.col("p.start") + 1, F.col("p.size")).alias("window")))
-    windows = stage.keep(windows.withColumn("window_print", fingerprint(F.col("window"))))
-
-    key = ["size", "block", "bits"]
-    near = (windows.select("*", F.inline(_blocks(F.col("window_print"))))
-            .join(listed.select("item", "words", "item_print", "size", F.inline(_neighbours(F.col("item_print")))), key)
-            .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS))
+    windows = stage.keep(windows.withColumn("hashes", F.array_distinct(shingle_hashes(F.col("window"), shingle_words))))
+
+    # the rarest shingles of each item, one more than a similar window may lack
+    held = listed.select("item", "words", "size", F.explode(F.array_distinct(shingle_hashes(F.col("words"), shingle_words))).alias("hash"))
+    spread = held.groupBy("hash").agg(F.count("*").alias("n_items"))
+    lacking = F.floor((F.col("size") - shingle_words + 1) * (100 - percent) / 100).cast("int")
+    rare = (held.join(spread, "hash").groupBy("item", "words", "size")
+            .agg(F.sort_array(F.collect_set(F.struct("n_items", "hash"))).alias("all"))
+            .withColumn("rare", F.slice(F.col("all.hash"), F.lit(1), lacking + 1)).drop("all"))
+    # a pair that shares several of them is compared once, at the first
+    near = (windows.select("*", F.explode("hashes").alias("hash"))
+            .join(rare.select("*", F.explode("rare").alias("hash")), ["size", "hash"])
+            .where(F.get(F.array_intersect("rare", "hashes"), F.lit(0)) == F.col("hash")))
     common = F.size(F.array_intersect(weighted_shingles(F.col("window"), shingle_words),
                                       weighted_shingles(F.col("words"), shingle_words)))
     # a document shorter than the item has a shorter window

@@ -67,3 +67,15 @@ def test_document_shorter_than_the_item(spark):
     docs = spark.createDataFrame([(1, " ".join(words[:85]), ""), (2, " ".join(words[:70]), "")], DOCS)
     got = find_quotes(docs, spark.createDataFrame([(7, " ".join(words), "")], ITEMS)).collect()
     assert [(r["doc_id"], round(r["similarity"], 4)) for r in got] == [(1, round(81 / 96, 4))]
+
+
+def test_quotes_that_are_just_similar_enough(spark):
+    items, rows = [], []
+    for size, changed in [(22, 2), (40, 4), (59, 5), (100, 9)]:
+        for k in range(60):         # made-up items whose last words differ in the quote
+            words = [f"a{size}b{k}c{i}" for i in range(size)]
+            items.append((len(items), " ".join(words), ""))
+            rows.append((len(rows), " ".join(["before"] * 9 + words[:-changed] + [f"other{k}d{i}" for i in range(changed)]), ""))
+    got = find_quotes(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(i, i) for i in range(len(items))]
+    assert all(0.8 <= r["similarity"] < 0.86 for r in got)
