@@ -10,6 +10,9 @@
 * ``quality_model``    -- additive quality model with pairwise interactions
 * ``token_counts``     -- unigram token counts over a shared prefix trie
 * ``mixing``           -- whole-document copies that meet per-source word targets
+* ``collocations``     -- each language's strongest phrases by branch-and-bound growth
+* ``spelling``         -- words one edit apart, grouped around their usual spelling
+* ``packing``          -- token ids of documents in training sequences of a fixed length
 
 Each operator takes DataFrames and names the columns it reads; any other
 column passes through or is left out as its docstring says.  ``jobs`` applies

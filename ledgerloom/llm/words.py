@@ -24,8 +24,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+BLANKS = b" \t\n\v\f\r"
 
 
 def count_words(text: Column) -> Column:
@@ -90,21 +89,35 @@ def byte_slices(texts: pa.Array, most_texts: int = 1 << 30) -> Iterator[tuple[in
         first = last
 
 
+def byte_set(members: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is a member."""
+    return np.isin(np.arange(256), np.frombuffer(members, np.uint8))
+
+
 class WordHasher:
-    """Hashes every word of a slice of texts to 64 bits, A-Z as a-z if ``lower``."""
+    """Hashes every word of a slice of texts to 64 bits, A-Z as a-z if ``lower``.
+
+    Words are the runs between the ``separators``.
+    """
 
-    def __init__(self, lower: bool = True):
+    def __init__(self, lower: bool = True, separators: bytes = BLANKS):
         self.codes = _LOWER_CODES if lower else _BYTE_CODES
+        self.is_space = byte_set(separators)
         self._up = self._down = np.ones(1, np.uint64)
 
     def __call__(self, raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(bounds, hashes)``: the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``."""
+        starts, _, hashes = self.spans(raw, ends)
+        return np.searchsorted(starts, ends), hashes
+
+    def spans(self, raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First byte, byte after the last one and hash of each word of all the texts."""
         size = len(raw)
         if not size:
-            return np.zeros(len(ends), np.int64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
         if len(self._up) <= size:
             self._up, self._down = _powers(_MULTIPLIER, size), _powers(_INVERSE, size)
-        space = _IS_SPACE[raw]
+        space = self.is_space[raw]
         cut = np.ones(size + 1, bool)      # a word may start after a blank or at a text's start
         cut[1:] = np.append(space[:-1], True)
         cut[ends[ends < size]] = True
@@ -118,7 +131,7 @@ class WordHasher:
         np.add.accumulate(total, out=total)
         before = np.where(starts > 0, total[starts - 1], np.uint64(0))
         hashes = mix((total[stops - 1] - before) * self._down[starts])
-        return np.searchsorted(starts, ends), hashes
+        return starts, stops, hashes
 
 
 def hashed_words(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
