@@ -26,10 +26,10 @@ from ledgerloom.operators.staging import Staging
 
 OPEN_SEQUENCES = 16
 ID_BYTES = 4                     # ids are little-endian unsigned 32-bit numbers
-MOST_CACHED = 600_000            # words whose ids a Python worker remembers
+MOST_CACHED = 1_000_000           # words whose ids a Python worker remembers
 BATCH_BYTES = 8 << 20
 FIRST_JOINED = 1 << 62           # ids of sequences made from leftovers start here
-PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,]?)")
 
 
 class WordIds(dict):
@@ -43,33 +43,33 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content.encode() for t in special.values()]
+        self.ids = [i.to_bytes(ID_BYTES, "little") for i in range(max([self.tokenizer.get_vocab_size() - 1, *special]) + 1)]
+        self.letters = _Letters(self.tokenizer.pre_tokenizer)
         self.folds_case = self.encode("Aß.É") == self.encode("aß.é")
-        self.letters: dict[int, str] = {}
         # one run of letters is one pre-token, which the merge model takes as it is
         self.plain = self.folds_case and all(self._merged(w) == self.encode(w) for w in ("straße", "élève", "the"))
+        self.marks = {}
+        if self.plain and self.encode("the.") == self.encode("the") + self.encode("."):
+            self.marks = {mark[0]: self.encode(mark.decode()) for mark in (b".", b",")}
 
     def encode(self, text: str) -> bytes:
-        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([self.ids[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _merged(self, word: str) -> bytes:
-        for letter in word:
-            if ord(letter) not in self.letters:
-                self.letters[ord(letter)] = "".join(
-                    piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
-        return _as_bytes([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))])
+        return b"".join([self.ids[t.id] for t in self.tokenizer.model.tokenize(word.translate(self.letters))])
 
     def __missing__(self, word: bytes) -> bytes:
+        if word[-1] in self.marks and word[:-1].isalpha():
+            return self[word[:-1]] + self.marks[word[-1]]       # quicker than remembering more words
         if len(self) >= MOST_CACHED:
             self.clear()
         text = word.decode(errors="replace")
-        if self.plain and PLAIN_WORD.fullmatch(text):
-            ids = self._merged(text)
-        elif self.plain and text[-1] in ".," and PLAIN_WORD.fullmatch(text, 0, len(text) - 1):
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self.encode(text)
-        self[word] = ids
+        plain = PLAIN_WORD.fullmatch(text) if self.plain else None
+        if plain and plain[1] and self.marks:
+            return self[word[:-1]] + self.marks[word[-1]]
+        ids = self[word] = self._merged(text.lower()) if plain and not plain[1] else self.encode(text)
         return ids
 
     def of_text(self, text: bytes) -> bytes:
@@ -80,8 +80,16 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
+class _Letters(dict):
+    """How the tokenizer writes a character before it merges, by code point."""
+
+    def __init__(self, pre_tokenizer):
+        super().__init__()
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, point: int) -> str:
+        self[point] = "".join(piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(chr(point)))
+        return self[point]
 
 
 @lru_cache(1)
