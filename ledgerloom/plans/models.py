@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from ledgerloom.operators.relational import latest_rows
 from ledgerloom.operators.staging import Staging
 from ledgerloom.plans.payments import SUM_TYPE, completed_payments, latest_payment_rows
 from ledgerloom.plans.portfolio import is_delinquent
-from ledgerloom.session import new_work_dir
 
 NUMERIC_LOAN_FEATURES = ("log_amount", "paid_share", "interest_share", "log_remaining", "account_age_days",
                          "days_to_next_payment", "log_abs_balance", "balance_negative", "account_closed",
@@ -25,6 +23,7 @@ NUMERIC_LOAN_FEATURES = ("log_amount", "paid_share", "interest_share", "log_rema
 CATEGORICAL_LOAN_FEATURES = ("customer_type", "risk_category", "currency_id")
 # Strengths of the penalty to choose from; strong ones leave useless features out.
 PENALTIES = (0.003, 0.01, 0.03)
+FOLDS = 3
 
 
 def _safe_log(col) -> F.Column:
@@ -91,22 +90,33 @@ def loan_delinquency_scores(features: DataFrame, holdout_modulus: int = 5) -> Da
                                            *[f"{c}_vec" for c in CATEGORICAL_LOAN_FEATURES]],
                                 outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                               elasticNetParam=1.0)
     prepare = Pipeline(stages=[*indexers, encoder, assembler, scaler]).fit(train)
-    search = CrossValidator(estimator=model, numFolds=3, seed=7, parallelism=3,
-                            estimatorParamMaps=ParamGridBuilder().addGrid(model.regParam, PENALTIES).build(),
-                            evaluator=BinaryClassificationEvaluator(labelCol="label"))
     ready = Staging(features.sparkSession, "loan-features").keep(
         prepare.transform(train).select("loan_id", "label", "features"))
-    fitted = PipelineModel([*prepare.stages, search.fit(ready).bestModel])
-    # The fitted model refers to its training session; the saved one does not,
-    # so it can be sent to executors from any session.
-    path = new_work_dir(features.sparkSession, "loan-model")
-    fitted.write().save(path)
-    scored = PipelineModel.load(path).transform(held_out)
-    return scored.select("loan_id",
-                         vector_to_array("probability")[1].cast("double").alias("score"))
+    fold = F.pmod(F.xxhash64("loan_id"), F.lit(FOLDS))
+
+    def fit(rows: DataFrame, penalty: float) -> LogisticRegressionModel:
+        return LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+                                  elasticNetParam=1.0, regParam=penalty).fit(rows)
+
+    def quality(penalty: float) -> float:
+        return sum(roc_auc(ready.where(fold == k).select("label", linear_score(fit(ready.where(fold != k), penalty)).alias("score")))
+                   for k in range(FOLDS))
+
+    best = fit(ready, max(PENALTIES, key=quality))
+    return prepare.transform(held_out).select("loan_id", linear_score(best).alias("score"))
+
+
+def linear_score(model: LogisticRegressionModel, features_col: str = "features") -> F.Column:
+    """The model's probability of label 1, as an expression over its feature vector.
+
+    An expression holds the coefficients alone, while the fitted model refers to the
+    session that trained it and can't always be sent to executors.
+    """
+    weights = F.array(*(F.lit(float(w)) for w in model.coefficients.toArray()))
+    terms = F.zip_with(vector_to_array(features_col), weights, lambda x, w: x * w)
+    total = F.aggregate(terms, F.lit(float(model.intercept)), lambda a, b: a + b)
+    return 1 / (1 + F.exp(-total))
 
 
 def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score") -> float:
