@@ -11,13 +11,15 @@ for its regression runs and can be passed explicitly.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date
-from ledgerloom.plans import (customers, dimensions, facts, history, models, networks, payments,
-                              pipelines, portfolio, quality)
+from ledgerloom.plans import (customers, dimensions, facts, history, inactivity, masking, models, networks,
+                              payments, pipelines, portfolio, quality, statements, tracing)
 from ledgerloom.session import apply_job_conf, ensure_checkpoint_dir, new_work_dir
 from ledgerloom.sources.tables import Sources
 from ledgerloom.sources.warehouse import Warehouse
@@ -30,6 +32,8 @@ BUSINESS_DAY = "2025-01-15"
 QUARTER_END = "2025-03-31"
 PAYMENT_HISTORY = ("2024-07-01", "2025-03-31")
 BALANCE_MONTH = ("2025-01-01", "2025-01-31")
+SUSPECT_ACCOUNT, SUSPECT_SINCE = 7100000017, "2025-01-01"
+INACTIVITY_MONTH = "2025-03-01"
 LATE_CUTOFF = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
 
 
@@ -438,3 +442,51 @@ def run_customer_code_validation(spark, source_dir):
 def run_shared_tax_id_customers(spark, source_dir):
     return quality.shared_tax_id_customers(_sources(spark, source_dir).crm_customers)
 
+
+
+# --- investigations, past balances and exports ---------------------------------------
+
+def run_trace_funds_from_account(spark, source_dir, suspect=SUSPECT_ACCOUNT, since=SUSPECT_SINCE):
+    """Accounts that money from a suspect account could have reached since a day."""
+    src = _sources(spark, source_dir)
+    return tracing.trace_funds(tracing.transfer_days(src.payments, src.bank_accounts, since), suspect, since)
+
+
+def run_month_end_balances(spark, source_dir, first_month=PAYMENT_HISTORY[0], last_month=PAYMENT_HISTORY[1]):
+    src = _sources(spark, source_dir)
+    return statements.month_end_balances(src.payments, src.bank_accounts, first_month, last_month)
+
+
+def run_account_statements(spark, source_dir):
+    src = _sources(spark, source_dir)
+    return statements.account_statements(src.payments, src.bank_accounts)
+
+
+def run_masked_payments_export(spark, source_dir, key: str | None = None):
+    """Write masked copies of payments, accounts and customers; returns the payments copy.
+
+    The key comes from the caller or from the environment variable MASKING_KEY.  Without
+    either, a new one is drawn and forgotten, so no later export has the same tokens.
+    """
+    src = _sources(spark, source_dir)
+    copies = masking.masked_copies(src.payments, src.bank_accounts, src.crm_customers,
+                                   key or os.environ.get("MASKING_KEY") or secrets.token_hex(32))
+    folder = new_work_dir(spark, "masked-export")
+    for name in ("payments", "accounts", "customers"):
+        getattr(copies, name).write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/payments")
+
+
+def run_fact_payments_with_dimensions(spark, source_dir, first_day=PAYMENT_HISTORY[0], last_day=PAYMENT_HISTORY[1]):
+    """The payment fact of a range of days with the dimension versions valid on each payment's day."""
+    src = _sources(spark, source_dir)
+    return facts.fact_payments_with_dimensions(
+        facts.fact_payments(src.payments, src.partner_banks, first_day, last_day), dimensions.dim_date(spark),
+        customers.customer_history_replay(src.crm_customers), dimensions.stage_dim_account(src.bank_accounts, first_day),
+        dimensions.stage_dim_bank(src.partner_banks, first_day), first_day, last_day)
+
+
+def run_payer_inactivity_model(spark, source_dir, month=INACTIVITY_MONTH):
+    """How likely each paying account makes no payment in the month that starts on a day."""
+    src = _sources(spark, source_dir)
+    return inactivity.inactivity_scores(src.payments, src.bank_accounts, src.crm_customers, month)

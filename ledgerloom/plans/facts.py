@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date, date_key
 from ledgerloom.operators.relational import fits_broadcast, lookup_join
+from ledgerloom.operators.scd2 import VALID_FROM, VALID_UNTIL
+from ledgerloom.operators.validity import join_valid_versions
 
 COMPLETED = "COMPLETED"
 
@@ -233,3 +235,20 @@ def _balance_status(facts) -> F.Column:
     return (F.when(F.col("closing_date").isNotNull(), F.lit("CLOSED"))
             .when((F.col("current_balance") < 0) & not_loan, F.lit("OVERDRAWN"))
             .otherwise(F.lit("ACTIVE")))
+
+
+def fact_payments_with_dimensions(payment_facts: DataFrame, calendar: DataFrame, customer_history: DataFrame,
+                                  accounts: DataFrame, banks: DataFrame, first_day, last_day) -> DataFrame:
+    """The payment fact with the calendar day and the customer, account and bank versions valid on it.
+
+    A fact without a valid version keeps NULLs there; several customer versions valid on
+    one day give a row each.
+    """
+    rows = payment_facts.join(calendar.select("date_id", "date", "year", "monnr", "quartertxt", "iseom"), "date_id", "left")
+    for versions, fact_key, key, columns in (
+            (customer_history, "customer_id", "customer_id", ("customer_type_id", "risk_category_id", "nationality_id")),
+            (accounts, "account_id", "account_id", ("account_iban", "currency_id")),
+            (banks, "counterprty_bnk_id", "bank_id", ("bank_name", "swift_code"))):
+        rows = join_valid_versions(rows, versions.select(key, *columns, VALID_FROM, VALID_UNTIL), fact_key, key,
+                                   "date", first_day, last_day)
+    return rows.select(*FACT_PAYMENT_COLUMNS, *(c for c in rows.columns if c not in (*FACT_PAYMENT_COLUMNS, "date")))

@@ -18,7 +18,7 @@ def internal_transfers(payments: DataFrame, bank_accounts: DataFrame) -> DataFra
     upper-cased, equals its counterparty account written the same way.
     """
     paid = (completed_payments(payments)
-            .select("payment_id", "account_id", "branch_id", "amount",
+            .select("payment_id", "account_id", "branch_id", "transaction_date", "amount",
                     squeeze_upper("counterparty_account").alias("_iban"))
             .where(F.col("_iban").isNotNull()))
     targets = (bank_accounts.select(F.col("account_id").alias("to_account_id"),
