@@ -19,17 +19,19 @@ Groups are never expanded into all pairs:
 
 So no candidate link between two components stays unchecked, while the members
 of a large group cost one or a few comparisons each.  Documents that only quote the
-same passage can share a band too; the last two steps therefore first compare a
-mark of four bits of every coordinate, and leave out pairs that differ in more marks
-than linked sets do.
+same passage can share a band too, and so do the members of a large group that are
+all a little less similar than a link asks for.  The last two steps therefore first
+compare the parities of both sets: one bit for each of 2,048 buckets, set if an odd
+number of shingles falls there.  Every bit in which they differ stands for a shingle that
+only one of both sets has, so a pair that differs in more bits than linked sets have
+such shingles is left out, and no link is lost.
 
 With 32 bands of 5 coordinates, two sets of similarity 0.8 share no band with a
-probability of 3 in a million, and differ in too many marks with one of 1 in a million.
+probability of 3 in a million.
 """
 
 from __future__ import annotations
 
-import math
 import operator
 from collections.abc import Iterator
 from functools import reduce
@@ -46,10 +48,9 @@ from ledgerloom.operators.staging import Staging
 BANDS = 32
 BAND_SIZE = 5
 SAMPLED_MEMBERS = 16
-MARK_BITS = 4                              # of each coordinate
-MARK_LOSS = 1e-6                           # probability that a linked pair differs in too many marks
-SET_SCHEMA = "id long, shingle_set binary"
-SKETCH_SCHEMA = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>, marks array<long>"
+PARITY_LONGS = 32                          # 2,048 buckets
+SET_SCHEMA = "id long, shingle_set binary, parity array<long>"
+SKETCH_SCHEMA = "id long, n_shingles long, digest_a long, digest_b long, bands array<long>"
 _ROUND_SHIFT = np.uint64(54)               # up to 1,023 rounds
 _VALUE_MASK = np.uint64((1 << 54) - 1)
 
@@ -76,27 +77,16 @@ def sketch(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     return out.reshape(sets, size)
 
 
-def marks(coords: np.ndarray) -> np.ndarray:
-    """The lowest bits of each sketch's coordinates: 64 first bits to a long, then the second bits, and so on."""
-    places = np.arange(MARK_BITS, dtype=np.uint64)[:, None]
-    bits = (coords[:, None, :] >> places & np.uint64(1)).astype(np.uint8)
-    bits = np.pad(bits, ((0, 0), (0, 0), (0, -coords.shape[1] % 64)))
-    return np.packbits(bits, axis=-1).reshape(len(coords), -1).view(np.int64)
+def parities(shingle_set: np.ndarray) -> np.ndarray:
+    """For each of 64 * ``PARITY_LONGS`` buckets a bit: whether an odd number of the hashes falls there."""
+    buckets = 64 * PARITY_LONGS
+    odd = np.bincount((shingle_set % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def differing_marks(a: str, b: str, size: int) -> Column:
-    """In how many of ``size`` coordinates the marks of two array columns differ."""
-    longs = -(-size // 64)
-    return reduce(operator.add, (F.bit_count(reduce(Column.bitwiseOR, (
-        F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i))) for i in range(first, MARK_BITS * longs, longs))))
-        for first in range(longs)))
-
-
-def most_differing_marks(percent: int, size: int) -> int:
-    """The number of marks that two sets of a similarity differ in at most, but for ``MARK_LOSS``."""
-    differ = (1 - percent / 100) * (1 - 2 ** -MARK_BITS)
-    chances = [math.comb(size, k) * differ ** k * (1 - differ) ** (size - k) for k in range(size + 1)]
-    return int(np.flatnonzero(np.cumsum(chances[::-1])[::-1] > MARK_LOSS)[-1])
+def differing_parities(a: str, b: str) -> Column:
+    """In how many buckets two columns of parities differ."""
+    return reduce(operator.add, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PARITY_LONGS)))
 
 
 def _sketch_batches(shingle_words: int, bands: int, band_size: int):
@@ -109,7 +99,6 @@ def _sketch_batches(shingle_words: int, bands: int, band_size: int):
                 full = sizes > 0
                 digests = np.zeros((2, len(sizes)), np.uint64)
                 keys = np.zeros((int(full.sum()), bands), np.uint64)
-                packed = np.zeros((len(keys), MARK_BITS * -(-bands * band_size // 64)), np.int64)
                 if len(keys):
                     starts = ends[:-1][full]
                     for row, salt in zip(digests, (0x5BD1E995, 0xC2B2AE35)):
@@ -117,14 +106,11 @@ def _sketch_batches(shingle_words: int, bands: int, band_size: int):
                     coords = sketch(values, np.append(starts, len(values)), bands * band_size)
                     for k in range(band_size):
                         keys = mix(keys * np.uint64(3) + coords[:, k::band_size])
-                    packed = marks(coords)
-                lists = [pa.ListArray.from_arrays(
-                    np.append(0, np.cumsum(full) * part.shape[1]).astype(np.int32),
-                    part.view(np.int64).ravel()) for part in (keys, packed)]
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(full) * bands).astype(np.int32), keys.view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, last - first), pa.array(sizes),
-                     *(pa.array(d.view(np.int64)) for d in digests), *lists],
-                    ["id", "n_shingles", "digest_a", "digest_b", "bands", "marks"])
+                     *(pa.array(d.view(np.int64)) for d in digests), lists],
+                    ["id", "n_shingles", "digest_a", "digest_b", "bands"])
     return run
 
 
@@ -133,10 +119,11 @@ def _set_batches(shingle_words: int):
         for batch in batches:
             for first, last, bounds, words in hashed_words(batch.column(1)):
                 values, ends = distinct_per_text(*shingles(words, bounds, shingle_words))
-                sets = [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+                sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(sets, pa.binary())],
-                    ["id", "shingle_set"])
+                    [batch.column(0).slice(first, last - first), pa.array([s.tobytes() for s in sets], pa.binary()),
+                     pa.array([parities(s) for s in sets], pa.list_(pa.int64()))],
+                    ["id", "shingle_set", "parity"])
     return run
 
 
@@ -180,8 +167,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     same = ["n_shingles", "digest_a", "digest_b"]
     classes = stage.keep(named.groupBy(*same).agg(
-        F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands"),
-        F.min_by("marks", "id").alias("marks")))
+        F.min("id").alias("rep"), F.min_by("bands", "id").alias("bands")))
     copies = (named.select("id", *same).join(classes.select(*same, "rep"), same)
               .where("id != rep").select("id", "rep"))
 
@@ -210,14 +196,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         largest = parts.groupBy("key").agg(
             F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
         split = placed.join(largest.where("parts > 1").select("key", "main"), "key")
-        return stage.keep(split.join(classes.select("rep", "marks", band_keys.alias("keys")), "rep"))
+        return stage.keep(split.join(classes.select("rep", band_keys.alias("keys")), "rep")
+                          .join(sets.select(F.col("id").alias("rep"), "parity"), "rep"))
 
-    alike = differing_marks("marks_a", "marks", bands * band_size) <= most_differing_marks(percent, bands * band_size)
+    # linked sets have at most (100 - percent) / (100 + percent) of both sizes together apart
+    alike = (100 + percent) * differing_parities("parity_a", "parity") <= (100 - percent) * (F.col("n_a") + F.col("n_shingles"))
 
     def apart(split: DataFrame, others: DataFrame, once: Column) -> DataFrame:
         """Pairs of a member outside the main part and one of ``others`` in another part."""
         rest = split.where("part != main").select("key", F.col("rep").alias("a"), F.col("part").alias("part_a"),
-                                                  F.col("n_shingles").alias("n_a"), F.col("marks").alias("marks_a"),
+                                                  F.col("n_shingles").alias("n_a"), F.col("parity").alias("parity_a"),
                                                   F.col("keys").alias("keys_a"))
         return (rest.join(others, "key")
                 .where((F.col("part_a") != F.col("part"))
@@ -233,7 +221,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     split = unsettled(labels)
     slot = F.pmod(F.xxhash64("rep", "key"), F.lit(SAMPLED_MEMBERS))
     few = split.where("part = main").groupBy("key", "main", "part", slot.alias("slot")).agg(
-        *(F.min_by(c, F.xxhash64("key", "rep")).alias(c) for c in ("rep", "n_shingles", "marks")))
+        *(F.min_by(c, F.xxhash64("key", "rep")).alias(c) for c in ("rep", "n_shingles", "parity")))
     # members that share several bands are paired in the first of them only
     first_shared = F.array_min(F.array_intersect("keys_a", "keys")) == F.col("key")
     for everyone in (False, True):

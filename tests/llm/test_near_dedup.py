@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from ledgerloom.llm.near_dedup import differing_marks, marks, most_differing_marks, near_duplicates, sketch
+from ledgerloom.llm import near_dedup
+from ledgerloom.llm.near_dedup import differing_parities, near_duplicates, parities, sketch
 from ledgerloom.llm.words import mix
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -81,18 +82,40 @@ def test_sketches_agree_as_often_as_sets_overlap(sizes):
     assert abs(np.mean(shares) - common / sum(sizes)) < 0.03
 
 
-def test_marks_of_linked_sets_stay_within_the_bound(spark):
-    most, values = most_differing_marks(80, 160), mix(np.arange(1, 1001, dtype=np.uint64))
-    rows = []
-    for common in (300, 800):
-        side = (1000 - common) // 2
-        for seed in range(40):
-            hashed = mix(values ^ np.uint64(seed))
-            a, b = hashed[:side + common], hashed[side:]
-            pair = marks(sketch(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 160))
-            rows.append((common, *pair.tolist()))
-    found = spark.createDataFrame(rows, "common int, a array<long>, b array<long>").select(
-        "common", differing_marks("a", "b", 160).alias("n")).collect()
-    linked, other = ([r["n"] for r in found if r["common"] == common] for common in (800, 300))
-    assert max(linked) <= most < min(other)
-    assert abs(np.mean(linked) - 160 * 0.2 * 15 / 16) < 4
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles(spark):
+    rows, values = [], mix(np.arange(1, 20_001, dtype=np.uint64))
+    for apart, common in ((0, 50), (3, 10), (40, 60), (500, 300), (9000, 2000)):
+        for seed in range(10):
+            hashed = mix(values[:2 * apart + common] ^ np.uint64(seed))
+            rows.append((2 * apart, parities(hashed[:apart + common]).tolist(), parities(hashed[apart:]).tolist()))
+    found = spark.createDataFrame(rows, "apart int, a array<long>, b array<long>").select(
+        "apart", differing_parities("a", "b").alias("n")).collect()
+    assert all(r["n"] <= r["apart"] and (r["n"] >= 0.9 * r["apart"] or r["apart"] > 80) for r in found)
+
+
+def test_a_large_group_below_the_limit_compares_few_sets(spark, monkeypatch):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for _ in range(2000):                    # made-up copies, each with four other words: similarity 0.73 and less
+        words = list(base)
+        for at in draw.sample(range(0, 100, 2), 4):
+            words[at] = f"x{draw.random()}"
+        texts.append(" ".join(words))
+    compared, similar = spark.sparkContext.accumulator(0), near_dedup._similar
+
+    def counting(percent):
+        def run(batches):
+            def counted():
+                for batch in batches:
+                    compared.add(batch.num_rows)
+                    yield batch
+            yield from similar(percent)(counted())
+        return run
+    monkeypatch.setattr(near_dedup, "_similar", counting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates(docs, shingle_words=2).groupBy("component_id").count().collect()
+    want = [shingle_set(t, 2) for t in texts[:200]]
+    links = sum(len(a & b) >= 0.8 * len(a | b) for i, a in enumerate(want) for b in want[:i])
+    assert len(groups) > 1000 or links > 0
+    assert compared.value < 40 * len(texts)          # all pairs would be 2 million
