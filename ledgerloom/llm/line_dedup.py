@@ -31,11 +31,15 @@ RULES = 4
 WITH_WORD = r"[^\x20\x09-\x0D]"
 
 
-def chunk_places(text: Column) -> Column:
+def chunk_places(text: Column, with_lines: bool = False) -> Column:
     """``(start, stop, hash)`` of the chunks of a text, ``stop`` excluded.
 
     Lines without a word start no chunk; those between a chunk's two lines belong to it.
+    With ``with_lines``, every line with a word is also listed by itself.
     """
+    def run(lines: Column, start: Column, stop: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"), F.xxhash64(F.slice(lines, start + 1, stop - start)).alias("hash"))
+
     def chunks(lines: Column, places: Column) -> Column:
         hashes = F.transform(places, lambda i: F.xxhash64(F.get(lines, i)))
 
@@ -43,10 +47,9 @@ def chunk_places(text: Column) -> Column:
             rules = (F.xxhash64(F.get(h, k), F.lit(rule)) < F.xxhash64(F.get(h, k + 1), F.lit(rule)) for rule in range(RULES))
             return reduce(operator.or_, rules)
         chosen = let(hashes, lambda h: F.filter(F.sequence(F.lit(0), F.size(h) - 2), lambda k: starts(h, k)))
-        return F.when(F.size(places) > 1, F.transform(chosen, lambda k: let(F.get(places, k), lambda start: let(
-            F.get(places, k + 1) + 1, lambda stop: F.struct(
-                start.alias("start"), stop.alias("stop"),
-                F.xxhash64(F.slice(lines, start + 1, stop - start)).alias("hash"))))))
+        found = F.when(F.size(places) > 1, F.transform(chosen, lambda k: let(F.get(places, k), lambda start: let(
+            F.get(places, k + 1) + 1, lambda stop: run(lines, start, stop)))))
+        return F.concat(found, F.transform(places, lambda i: run(lines, i, i + 1))) if with_lines else found
     return let(F.split(text, "\n"), lambda lines: let(
         F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(WITH_WORD)),
         lambda places: chunks(lines, places)))
@@ -77,7 +80,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"),
                        F.col(text_col).alias("text"), F.xxhash64(text_col).alias("print"))
     chunks = stage.keep(rows.where("id IS NOT NULL AND text IS NOT NULL")
-                        .select(*KEY, F.size(F.split("text", "\n")).alias("n_lines"), F.explode(chunk_places(F.col("text"))).alias("c"))
+                        .select(*KEY, F.size(F.split("text", "\n")).alias("n_lines"), F.explode(chunk_places(F.col("text"), keep_near_copies)).alias("c"))
                         .select(*KEY, "n_lines", "c.*"))
     place = F.struct("id", "print", "start", "n_lines")
     repeated = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -92,7 +95,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           F.max("first.n_lines").alias("source_lines")))
         copied = (2 * F.size(_covered(F.col("spans"))) > F.greatest("n_lines", "source_lines")) & (
             F.struct("source", "source_print") != F.struct(*KEY))
-        return by_source.groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"), F.max(copied).alias("copied"))
+        runs = F.filter("spans", lambda s: s["stop"] - s["start"] > 1)       # a line alone shows copies, but is never cut
+        return by_source.groupBy(*KEY).agg(F.flatten(F.collect_list(runs)).alias("spans"), F.max(copied).alias("copied"))
 
     marked = stage.keep(rows.join(spans(repeated), KEY, "left").select("row", "spans", "copied"))
 
