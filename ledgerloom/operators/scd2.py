@@ -14,10 +14,9 @@ every load.  Several staged rows for one key expire the open version once and
 are all inserted.  Open versions without a staged row stay open.  Closed
 versions pass through untouched, so the join work is limited to open rows.
 
-The merge is a pure function from the old history to the new one: a left
-semi join finds expired versions, a left anti join the survivors and the
-inserts.  Both joins shuffle on the key only; Catalyst reuses the staged
-side's exchange.
+The merge is a pure function from the old history to the new one.  Open versions and
+staged rows meet once, grouped by key, and every row gets its fate there: so both are
+read once and shuffled once, whatever it costs to compute the staged rows.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date, open_end
@@ -104,9 +103,18 @@ def scd2_merge(history: DataFrame | None, staged: DataFrame, keys: Sequence[str]
     if history is None:
         return staged
     history = history.select(*columns)
-    expired, survivors = scd2_expire(history, staged, keys, tracked, load_date)
-    inserted = scd2_insert(staged, survivors, keys)
-    return (closed_rows(history)
-            .unionByName(survivors)
-            .unionByName(expired.select(*columns))
-            .unionByName(inserted.select(*columns)))
+    live = (current_rows(history).withColumn("_staged", F.lit(False))
+            .unionByName(staged.withColumn("_staged", F.lit(True))))
+    # a NULL key matches nothing; such rows are spread so that they don't form one group
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    spread = F.when(has_key, F.lit(0)).otherwise(F.pmod(F.xxhash64(*columns), F.lit(1024)))
+    value = F.struct(*(F.col(c) for c in tracked)) if tracked else F.lit(0)
+    by_key = Window.partitionBy(*keys, "_spread")
+    met = (live.withColumn("_spread", spread).withColumn("_value", value)
+           .withColumn("_new", F.collect_set(F.when(F.col("_staged") & has_key, F.col("_value"))).over(by_key))
+           .withColumn("_expired", ~F.col("_staged") & F.exists("_new", lambda v: ~v.eqNullSafe(F.col("_value"))) & has_key)
+           .withColumn("_kept", F.max(~F.col("_staged") & ~F.col("_expired") & has_key).over(by_key)))
+    decided = (met.where(~F.col("_staged") | ~F.col("_kept"))
+               .withColumn(VALID_UNTIL, F.when(F.col("_expired"), F.date_sub(F.lit(as_date(load_date)), 1))
+                           .otherwise(F.col(VALID_UNTIL))))
+    return closed_rows(history).unionByName(decided.select(*columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -82,3 +83,24 @@ def test_replay_properties_on_real_customers(spark, sf01):
             .select("customer_id").distinct())
     assert open_counts.join(tied, "customer_id", "left_anti").count() == 0
     assert history.where(F.col("valid_until") < F.col("valid_from")).count() == 0
+
+
+def test_one_pass_equals_expiring_and_then_inserting(spark):
+    draw, d1, d2 = random.Random(8), dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    pick = lambda *v: draw.choice(v)
+    schema = "k long, a string, b int, other int, valid_from date, valid_until date"
+    old = [(pick(*range(12), None), pick("x", "y", None), pick(1, None), n, d1, pick(OPEN, OPEN, d1, None)) for n in range(60)]
+    new = [(pick(*range(15), None), pick("x", "y", None), pick(1, None), n, d2, pick(OPEN, OPEN, d2)) for n in range(25)]
+    history, staged = (spark.createDataFrame(rows, schema) for rows in (old, new))
+    expired, survivors = scd2.scd2_expire(history, staged, ["k"], ["a", "b"], d2)
+    steps = (scd2.closed_rows(history).unionByName(expired.select(history.columns)).unionByName(survivors)
+             .unionByName(scd2.scd2_insert(staged, survivors, ["k"])))
+    merged = scd2.scd2_merge(history, staged, ["k"], ["a", "b"], d2)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, steps.collect()))
+
+
+def test_staged_rows_are_read_once(spark):
+    staged = scd2.stage(spark.range(3, 98765).withColumn("v", F.lit(1)), "2025-02-01")
+    history = scd2.stage(spark.range(10).withColumn("v", F.lit(2)), "2025-01-01")
+    plan = scd2.scd2_merge(history, staged, ["id"], ["v"], "2025-02-01")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (3, 98765") == 1
