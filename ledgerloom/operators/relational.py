@@ -34,13 +34,13 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_col: str,
     """Rows with the greatest ``order_col`` per key.
 
     ``keep_ties`` keeps every row that reaches the maximum; otherwise one row
-    per key is kept (use it where tied rows are known to be copies).
+    per key is kept, among ties the same one on every run.
     """
     w = Window.partitionBy(*keys)
     if keep_ties:
         return (df.withColumn("_latest", F.max(order_col).over(w))
                 .where(F.col(order_col) == F.col("_latest")).drop("_latest"))
-    ranked = w.orderBy(F.col(order_col).desc())
+    ranked = w.orderBy(F.col(order_col).desc(), F.xxhash64(*df.columns))
     return (df.withColumn("_rank", F.row_number().over(ranked))
             .where(F.col("_rank") == 1).drop("_rank"))
 

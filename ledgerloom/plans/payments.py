@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import as_date, date_key, month_key, utc_day
 from ledgerloom.functions.text import normalized_status, squeeze_upper
 from ledgerloom.operators.relational import count_if, lookup_join
+from ledgerloom.operators.staging import Staging
 from ledgerloom.plans.facts import COMPLETED
 
 SUM_TYPE = "decimal(38,2)"
@@ -182,7 +183,8 @@ def approx_heavy_counterparties(payments: DataFrame, share: float = 0.005) -> Da
     paid = (completed_payments(payments)
             .select(squeeze_upper("counterparty_account").alias("counterparty"))
             .where(F.col("counterparty").isNotNull()))
-    counts = paid.groupBy("counterparty").agg(F.count(F.lit(1)).alias("est_payments")).cache()
+    counts = Staging(payments.sparkSession, "counterparties").keep(
+        paid.groupBy("counterparty").agg(F.count(F.lit(1)).alias("est_payments")))
     total = counts.agg(F.sum("est_payments")).first()[0] or 0
     threshold = max(1, math.ceil(share * total))
     return counts.where(F.col("est_payments") >= threshold)
