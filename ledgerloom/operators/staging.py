@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.session import new_work_dir
 
+# A written table needs no shuffle files any more; without this setting they stay until
+# the submitting machine next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 class Staging:
     """A fresh folder for one run of a job; every kept table gets its own subfolder."""
@@ -18,24 +21,40 @@ class Staging:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.root = new_work_dir(spark, purpose)
-        self._made: list[str] = []
+        self._made: list[tuple[DataFrame, str]] = []
+        self._count = 0
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """``df`` written as Parquet and read back."""
-        path = f"{self.root}/{len(self._made):03d}"
-        df.write.parquet(path)
-        self._made.append(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """``df`` written as Parquet and read back; the shuffle files of the write go at its end."""
+        path = f"{self.root}/{self._count:03d}"
+        self._count += 1
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, None)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(SHUFFLE_CLEANUP)
+            else:
+                self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._made.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that ``keep`` returned.
+
+        Only call it when no DataFrame still in use reads them.
+        """
+        for table, path in self._made:
+            if any(table is t for t in tables):
+                self._delete(path)
+        self._made = [(table, path) for table, path in self._made if not any(table is t for t in tables)]
 
     def drop_before_last(self, keep: int = 1) -> None:
-        """Delete the tables of this run except the newest ``keep``.
+        """Delete the tables of this run except the newest ``keep``, under the same condition."""
+        self.drop(*(table for table, _ in self._made[:-keep]))
 
-        Only call it when no DataFrame still in use reads the older tables.
-        """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for i, path in enumerate(self._made[:-keep]):
-            if path:
-                target = jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(conf).delete(target, True)
-                self._made[i] = ""
+    def _delete(self, path: str) -> None:
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
