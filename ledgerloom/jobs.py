@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date
-from ledgerloom.plans import (customers, dimensions, facts, history, inactivity, masking, models, networks,
+from ledgerloom.plans import (counterparties, customers, dimensions, facts, history, inactivity, masking, models, networks,
                               payments, pipelines, portfolio, quality, statements, tracing)
 from ledgerloom.session import apply_job_conf, ensure_checkpoint_dir, new_work_dir
 from ledgerloom.sources.tables import Sources
@@ -462,6 +462,20 @@ def run_account_statements(spark, source_dir):
     return statements.account_statements(src.payments, src.bank_accounts)
 
 
+def run_counterparty_directory(spark, source_dir):
+    src = _sources(spark, source_dir)
+    return counterparties.counterparty_directory(src.payments, src.partner_banks)
+
+
+def run_split_payment_alerts(spark, source_dir, limit: int = 1000, days: int = 7):
+    return counterparties.split_payment_alerts(_sources(spark, source_dir).payments, limit, days)
+
+
+def run_connected_client_exposure(spark, source_dir):
+    src = _sources(spark, source_dir)
+    return networks.connected_client_exposure(src.crm_customers, src.loans, src.bank_accounts)
+
+
 def run_masked_payments_export(spark, source_dir, key: str | None = None):
     """Write masked copies of payments, accounts and customers; returns the payments copy.
 

@@ -68,3 +68,28 @@ def customer_household_components(crm_customers: DataFrame, loans: DataFrame,
     return (components.where(F.col("component_size") >= 2)
             .select(F.col("node").alias("customer_id"), F.col("component").alias("component_id"),
                     F.col("component_size").cast("bigint").alias("component_size")))
+
+
+def connected_client_exposure(crm_customers: DataFrame, loans: DataFrame,
+                              bank_accounts: DataFrame) -> DataFrame:
+    """Loan exposure of each group of connected customers, per currency of the loans' accounts.
+
+    A customer without connections is a group of its own; loans without a customer form a
+    group with a NULL id and no customers.  ``exposure_share`` is the group's part of all
+    loans in the currency.
+    """
+    groups = (customer_household_components(crm_customers, loans, bank_accounts)
+              .select("customer_id", "component_id", "component_size"))
+    amount = lambda column: F.coalesce(F.col(column), F.lit(0))
+    alone = F.when(F.col("customer_id").isNull(), 0).otherwise(1)
+    exposure = (loans.join(groups, "customer_id", "left")
+                .join(bank_accounts.select("account_id", "currency_id"), "account_id", "left")
+                .groupBy(F.coalesce("component_id", "customer_id").alias("group_id"), "currency_id")
+                .agg(F.max(F.coalesce("component_size", alone)).cast("bigint").alias("customers"),
+                     F.count(F.lit(1)).alias("loans"),
+                     F.sum(amount("loan_amount") - amount("principal_paid")).cast(SUM_TYPE).alias("exposure"),
+                     F.sum(amount("principal_past_due") + amount("interest_past_due")).cast(SUM_TYPE).alias("past_due")))
+    book = exposure.groupBy(F.col("currency_id").alias("_currency")).agg(F.sum("exposure").alias("_book"))
+    share = F.when(F.col("_book") != 0, F.col("exposure").cast("double") / F.col("_book").cast("double"))
+    return (exposure.join(book, F.col("currency_id").eqNullSafe(F.col("_currency")))
+            .select(*exposure.columns, share.alias("exposure_share")))
