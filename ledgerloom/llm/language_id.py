@@ -117,7 +117,11 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     rows = labelled.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()
                           & F.col(lang_col).isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    ids = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    # twice the texts needed pass by their hash alone, so few rows of a large language are ranked
+    sizes = ids.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    place_of_hash = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5
+    chosen = (ids.join(sizes, "lang").where(place_of_hash * F.col("texts") <= 2 * per_language + 100)
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
               .select("id").distinct())
 
