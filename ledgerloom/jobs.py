@@ -84,11 +84,13 @@ def run_dim_country(spark, source_dir):
 
 
 def run_dim_customer_type(spark, source_dir):
-    return _first_load(spark, source_dir, "dim_customer_type")
+    """All codes of the customer source; a dimension run leaves out those of quarantined rows."""
+    return dimensions.stage_dim_customer_type(run_customer_source_as_of(spark, source_dir), FIRST_LOAD)
 
 
 def run_dim_risk_category(spark, source_dir):
-    return _first_load(spark, source_dir, "dim_risk_category")
+    """All codes of the customer source; a dimension run leaves out those of quarantined rows."""
+    return dimensions.stage_dim_risk_category(run_customer_source_as_of(spark, source_dir), FIRST_LOAD)
 
 
 def run_dim_employees(spark, source_dir):

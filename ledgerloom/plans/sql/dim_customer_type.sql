@@ -5,8 +5,7 @@ WITH source AS (
           WHERE last_update < TIMESTAMPTZ '2025-01-01 00:00:00+00' GROUP BY customer_id) n
       ON c.customer_id = n.customer_id AND c.last_update = n.newest
 ),
-codes AS (SELECT DISTINCT customer_type AS code FROM source WHERE (kyc_date IS NULL OR (regexp_full_match(kyc_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-        AND try_strptime(kyc_date, '%Y-%m-%d') IS NOT NULL)))
+codes AS (SELECT DISTINCT customer_type AS code FROM source)
 SELECT CAST(row_number() OVER (ORDER BY code COLLATE "C" ASC NULLS LAST) AS INTEGER) AS customer_type_id,
        CASE WHEN code IS NULL THEN NULL ELSE
          array_to_string(list_transform(regexp_extract_all(code, '([A-Za-z0-9]+|[^A-Za-z0-9]+)'),
