@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date
 from ledgerloom.functions.text import squeeze_upper
+from ledgerloom.operators.staging import Staging
 from ledgerloom.plans.payments import SUM_TYPE, completed_payments
 
 
@@ -24,8 +25,11 @@ def account_movements(payments: DataFrame, bank_accounts: DataFrame) -> DataFram
     """``(account_id, transaction_date, payment_id, incoming, payer_id, counterparty_account, moved)``.
 
     ``moved`` is what leaves or enters the account; payments without a date are left out.
+    The newest rows are written once, since both sides of a transfer and later totals read them.
     """
-    paid = completed_payments(payments).where(F.col("transaction_date").isNotNull())
+    paid = Staging(payments.sparkSession, "movements").keep(
+        completed_payments(payments).where(F.col("transaction_date").isNotNull())
+        .select("payment_id", "transaction_date", "account_id", "counterparty_account", "amount", "commission"))
     common = ["transaction_date", "payment_id"]
     out = paid.select("account_id", *common, F.lit(False).alias("incoming"), F.col("account_id").alias("payer_id"),
                       "counterparty_account", (_or_zero("amount") + _or_zero("commission")).cast(SUM_TYPE).alias("moved"))
@@ -73,14 +77,15 @@ def account_statements(payments: DataFrame, bank_accounts: DataFrame) -> DataFra
     """
     change = F.when(F.col("incoming"), F.col("moved")).otherwise(-F.col("moved")).cast(SUM_TYPE)
     payers = bank_accounts.select(F.col("account_id").alias("payer_id"), F.col("iban").alias("_payer_iban"))
-    lines = (account_movements(payments, bank_accounts).withColumn("change", change)
-             .join(payers, "payer_id", "left")
-             .withColumn("counterparty", F.when(F.col("incoming"), F.col("_payer_iban")).otherwise(F.col("counterparty_account"))))
+    moved = account_movements(payments, bank_accounts).withColumn("change", change)
+    columns = ["account_id", "transaction_date", "payment_id", "incoming", "change"]
+    received = Staging(payments.sparkSession, "statements").keep(
+        moved.where("incoming").join(payers, "payer_id", "left").select(*columns, F.col("_payer_iban").alias("counterparty")))
+    lines = moved.where("NOT incoming").select(*columns, F.col("counterparty_account").alias("counterparty")).unionByName(received)
     whole = Window.partitionBy("account_id")
     earlier = whole.orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0)
-    days = (account_movements(payments, bank_accounts).withColumn("change", change)
-            .groupBy("account_id", "transaction_date").agg(F.count(F.lit(1)).alias("_lines"), F.sum("change").alias("_sum"))
+    days = (lines.groupBy("account_id", "transaction_date").agg(F.count(F.lit(1)).alias("_lines"), F.sum("change").alias("_sum"))
             .join(bank_accounts.select("account_id", "current_balance"), "account_id")
             .select("account_id", "transaction_date", F.coalesce(F.sum("_lines").over(earlier), zero).alias("_before"),
                     (F.col("current_balance") - F.sum("_sum").over(whole) + F.coalesce(F.sum("_sum").over(earlier), zero))

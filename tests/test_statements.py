@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from ledgerloom import jobs
+from ledgerloom.plans.statements import account_statements
 
 
 def test_each_balance_follows_from_the_one_before(spark, sf01):
@@ -28,3 +29,18 @@ def test_statements_end_at_todays_balance(spark, sf001):
         assert [r["line"] for r in own] == list(range(1, len(own) + 1))
         assert own[-1]["balance"] == today[account]
         assert all(b["balance"] is None or a["balance"] + b["change"] == b["balance"] for a, b in zip(own, own[1:]))
+
+
+def test_newest_payment_rows_are_found_once(spark, capsys):
+    accounts = spark.createDataFrame([(1, "AA 1", 50), (2, "AA 2", 70)], "account_id long, iban string, current_balance long")
+    rows = [(7, 1, "PENDING", "aa2", 10, 1), (7, 2, "COMPLETED", "aa2", 10, 1), (8, 1, "COMPLETED", "elsewhere", 5, None)]
+    payments = spark.createDataFrame(rows, "payment_id long, last_update int, status string, counterparty_account string, "
+                                           "amount long, commission long").selectExpr(
+        "*", "1L AS account_id", "DATE'2024-03-01' AS transaction_date")
+    found = account_statements(payments, accounts)
+    got = sorted((r["account_id"], r["line"], r["payment_id"], r["counterparty"], int(r["change"]), int(r["balance"]))
+                 for r in found.collect())
+    assert got == [(1, 1, 7, "aa2", -11, 55), (1, 2, 8, "elsewhere", -5, 50), (2, 1, 7, "AA 1", 10, 70)]
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning(payment_id" not in capsys.readouterr().out
