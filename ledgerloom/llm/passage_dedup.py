@@ -38,6 +38,8 @@ BOX_SCHEMA = "id long, at int, size int, other long, other_at int, other_size in
 WHOLE = 1 << 28             # more words than a text has
 JOINED_EVERY = 4            # of so many seeds one is also joined with a later one,
 JOINED_FROM, JOINED_TO = 22, 44     # so many words further on
+SMALL_GAP = 2_000           # pairs of words up to which a plain search is faster,
+MOST_EQUAL_PAIRS = 1 << 20  # and equal ones beyond which it needs less memory
 GAP_COST = 0.05             # score per skipped word; where four of five words are equal, seeds can be 40 words apart
 
 
@@ -190,10 +192,21 @@ def _chain_batches(least_words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ones, others, seeds = batch.columns
+            at, other_at = (seeds.values.field(i).to_numpy() for i in (0, 1))
+            ends = seeds.offsets.to_numpy()
+            # most pairs share one seed, which is a chain by itself
+            single = np.diff(ends) == 1
+            places = [p[ends[:-1][single]] for p in (at, other_at)]
+            starts = [np.maximum(0, p - margin) for p in places]
+            (a, b), (size, other_size) = starts, (p + margin - start for p, start in zip(places, starts))
+            yield pa.RecordBatch.from_arrays(
+                [ones.filter(pa.array(single)), pa.array(a, pa.int32()), pa.array(size, pa.int32()),
+                 others.filter(pa.array(single)), pa.array(b, pa.int32()), pa.array(other_size, pa.int32())], BOX)
             out = []
-            for one, other, seeds in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                pairs, boxes = seeds.values, []
-                for a, last_a, b, last_b in chains(pairs.field(0).to_numpy(), pairs.field(1).to_numpy()):
+            for i in np.flatnonzero(~single).tolist():
+                one, other, boxes = ones[i].as_py(), others[i].as_py(), []
+                for a, last_a, b, last_b in chains(at[ends[i]:ends[i + 1]], other_at[ends[i]:ends[i + 1]]):
                     # a better chain beside this one covers it
                     if any(p <= a and last_a <= q and r <= b and last_b <= s and abs(a - b - shift) <= SEED_WORDS
                            for p, q, r, s, shift in boxes):
@@ -203,8 +216,7 @@ def _chain_batches(least_words: int, percent: int):
                     out.append((one, a, last_a + margin - a, other, b, last_b + margin - b))
             columns = list(zip(*out)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int32() if i % 3 else pa.int64()) for i, c in enumerate(columns)],
-                ["id", "at", "size", "other", "other_at", "other_size"])
+                [pa.array(c, pa.int32() if i % 3 else pa.int64()) for i, c in enumerate(columns)], BOX)
     return run
 
 
@@ -230,6 +242,46 @@ def _longest_rise(places: list[int]) -> list[int]:
     return row[::-1]
 
 
+def _matching_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """The longest stretch of equal words, then those before and after it, as ``SequenceMatcher`` finds them."""
+    def matcher() -> list[tuple[int, int, int]]:
+        found = SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks()
+        return [tuple(m) for m in found[:-1]]
+
+    if len(x) * len(y) < SMALL_GAP:
+        return matcher() if not set(x.tolist()).isdisjoint(y.tolist()) else []
+    order = np.argsort(y, kind="stable")
+    low, high = (np.searchsorted(y[order], x, side) for side in ("left", "right"))
+    counts = high - low
+    total = int(counts.sum())
+    if not total:
+        return []
+    if total > MOST_EQUAL_PAIRS:
+        return matcher()
+    # all places with equal words, joined to stretches
+    i = np.repeat(np.arange(len(x)), counts)
+    j = order[np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts) + low[i]]
+    key = np.sort((j - i + len(x)) * (len(x) + 1) + i)
+    first = np.flatnonzero(np.append(True, np.diff(key) != 1))
+    size = np.diff(np.append(first, total))
+    i = key[first] % (len(x) + 1)
+    j = key[first] // (len(x) + 1) - len(x) + i
+    found, todo = [], [(0, len(x), 0, len(y), i, j, size)]
+    while todo:
+        a, b, c, d, i, j, size = todo.pop()
+        skip = np.maximum(0, np.maximum(a - i, c - j))
+        size = np.minimum(size, np.minimum(b - i, d - j)) - skip
+        inside = size > 0
+        if inside.any():
+            i, j, size = (i + skip)[inside], (j + skip)[inside], size[inside]
+            longest = np.flatnonzero(size == size.max())
+            best = longest[np.lexsort((j[longest], i[longest]))[0]]
+            p, q, n = int(i[best]), int(j[best]), int(size[best])
+            found.append((p, q, n))
+            todo += [(a, p, c, q, i, j, size), (p + n, b, q + n, d, i, j, size)]
+    return sorted(found)
+
+
 def equal_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """``(place, other place, size)`` of stretches of equal words, in the order of both texts.
 
@@ -254,7 +306,7 @@ def equal_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
             a, b, size = a + skip, b + skip, size - skip
         if a > last_a and b > last_b:
             left, right = x[last_a:a], y[last_b:b]
-            gap = [tuple(m) for m in SequenceMatcher(None, left.tolist(), right.tolist(), autojunk=False).get_matching_blocks()[:-1]]
+            gap = _matching_blocks(left, right)
             if len(left) == len(right):     # words replaced one by one
                 same = np.flatnonzero(left == right).tolist()
                 gap = [(k, k, 1) for k in same] if len(same) >= sum(m[2] for m in gap) else gap
@@ -311,13 +363,33 @@ def passages(x: np.ndarray, y: np.ndarray, percent: int, least_words: int) -> It
             todo += [(a, a + start, c, c + other_start), (a + stop, b, c + other_stop, d)]
 
 
+def common_words(one: pa.Array, other: pa.Array) -> np.ndarray:
+    """How many words each two texts have in common, repeats counted; a word is a hash of two bytes."""
+    keys = []
+    for side, column in enumerate((one, other)):
+        column = column.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        ends = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // 2
+        words = np.frombuffer(data, np.uint16, ends[-1])[ends[0]:] if ends[-1] else np.zeros(0, np.uint16)
+        text = np.repeat(np.arange(len(column), dtype=np.uint32), np.diff(ends))
+        keys.append(text << 17 | words.astype(np.uint32) << 1 | np.uint32(side))
+    both = np.sort(np.concatenate(keys))
+    if not len(both):
+        return np.zeros(len(one), np.int64)
+    first = np.flatnonzero(np.append(True, both[1:] >> 1 != both[:-1] >> 1))
+    in_other = np.add.reduceat((both & 1).astype(np.int64), first)
+    shared = np.minimum(in_other, np.diff(np.append(first, len(both))) - in_other)
+    return np.bincount(both[first] >> 17, shared, len(one)).astype(np.int64)
+
+
 def _alike_batches(least_words: int):
     """Keeps the boxes whose texts may have enough words in common; their words are hashes of two bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("words"), batch.column("other_words"))
-            alike = [most_equal(*(np.frombuffer(v.as_buffer(), np.uint16) for v in pair)) >= least_words for pair in pairs]
-            yield batch.select(BOX).filter(pa.array(alike, pa.bool_()))
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                alike = common_words(part.column("words"), part.column("other_words")) >= least_words
+                yield part.select(BOX).filter(pa.array(alike))
     return run
 
 
@@ -375,8 +447,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def with_words(boxes: DataFrame, words: DataFrame, size: int) -> DataFrame:
         cut = lambda at, n: F.substring("all_words", size * F.col(at) + 1, size * F.col(n))
         one, other = words.toDF("id", "all_words"), words.toDF("other", "all_words")
-        return (boxes.join(one, "id").withColumn("words", cut("at", "size")).drop("all_words")
-                .join(other, "other").withColumn("other_words", cut("other_at", "other_size")).drop("all_words"))
+        # many boxes may name one other document, but few the same later one: what follows is dealt by that
+        return (boxes.join(other, "other").withColumn("other_words", cut("other_at", "other_size")).drop("all_words")
+                .join(one, "id").withColumn("words", cut("at", "size")).drop("all_words"))
 
     # most boxes surround a chance seed; short hashes tell, at half the size, which are worth aligning
     short = words_of(chained, 2)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from difflib import SequenceMatcher
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerloom.llm.passage_dedup import GAP_COST, SEED_WORDS, aligned, chains, shared_passages
+from ledgerloom.llm.passage_dedup import (
+    GAP_COST, SEED_WORDS, _matching_blocks, aligned, chains, common_words, shared_passages)
 
 
 def test_planted_passages_are_found_and_others_not(spark):
@@ -103,3 +107,21 @@ def test_passage_whose_parts_stand_in_many_documents_before_and_between(spark):
         want.add((i + 4, i + 1))
     got = {(r["id"], r["other_id"]) for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got <= want and len(got) >= 0.95 * len(want)
+
+
+def test_blocks_equal_those_of_a_plain_search():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        words = int(rng.integers(2, 200))
+        x, y = (rng.integers(0, words, int(rng.integers(1, 150))).astype(np.uint32) for _ in range(2))
+        if len(x) > 60:
+            y = np.concatenate([y, x[20:50], y[:9], x[40:60]])
+        want = SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks()[:-1]
+        assert _matching_blocks(x, y) == [tuple(m) for m in want]
+
+
+def test_common_words_count_repeats():
+    rng = np.random.default_rng(6)
+    texts = [[rng.integers(0, 40, int(rng.integers(0, 60))).astype(np.uint16) for _ in range(50)] for _ in range(2)]
+    got = common_words(*(pa.array([t.tobytes() for t in side], pa.binary()).slice(3) for side in texts))
+    assert got.tolist() == [(Counter(x.tolist()) & Counter(y.tolist())).total() for x, y in zip(*texts)][3:]
