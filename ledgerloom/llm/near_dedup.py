@@ -12,7 +12,8 @@ a candidate pair counts as a link only when its whole sets pass the threshold.
 Groups are never expanded into all pairs:
 
 * equal sets are first reduced to one representative;
-* every member of a shared band is compared with one member, drawn by hash;
+* every member of a shared band is compared with one member, drawn by a hash of its id, so
+  that the bands of a large group mostly draw the same few;
 * members that are then in another component than most of their band are compared
   with a few more of its members;
 * only members still apart are compared with all members outside their component.
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # a band is one key: its number and its hash in one long
     band_keys = F.transform("bands", lambda value, band: F.xxhash64(band, value))
     members = classes.select("rep", "n_shingles", F.explode(band_keys).alias("key"))
-    shared = (members.groupBy("key").agg(F.min_by("rep", F.xxhash64("key", "rep")).alias("pivot"),
+    shared = (members.groupBy("key").agg(F.min_by("rep", F.xxhash64("rep")).alias("pivot"),
                                         F.min("rep").alias("least"), F.max("rep").alias("last"))
               .where("least != last"))
     buckets = stage.keep(members.join(shared.select("key", "pivot"), "key"))
@@ -215,8 +216,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("a", F.col("rep").alias("b")).distinct())
 
     near = buckets.withColumnRenamed("rep", "a").withColumnRenamed("pivot", "b")
-    links = confirmed(near.where("a != b").select("a", "b").distinct())
-    labels = component_labels(links, "a", "b")
+    labels = component_labels(confirmed(near.where("a != b").select("a", "b").distinct()), "a", "b")
     # first a few members of the main part, then whatever is still apart
     split = unsettled(labels)
     slot = F.pmod(F.xxhash64("rep", "key"), F.lit(SAMPLED_MEMBERS))
@@ -229,8 +229,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             split = unsettled(labels)
         more = confirmed(apart(split, split, first_shared) if everyone else apart(split, few, F.lit(True)))
         if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = component_labels(links, "a", "b")
+            # the components so far stand for their links: one row for each member
+            labels = component_labels(labels.toDF("a", "b").unionByName(more), "a", "b")
 
     joined = classes.select("rep").join(labels, F.col("rep") == F.col("node"), "left").select(
         F.col("rep").alias("_rep"), F.coalesce("component", "rep").alias("_component"))

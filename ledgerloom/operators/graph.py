@@ -20,11 +20,10 @@ from ledgerloom.operators.staging import Staging
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    by_hi = edges.join(smallest, "hi")
-    moved = by_hi.select(F.explode(F.array(
-        F.struct("hi", F.col("m").alias("lo")),
-        F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
-    return moved.select("e.hi", "e.lo").where("hi != lo").distinct()
+    # the edge to the smallest neighbour stays, each other one links that neighbour to it
+    return (edges.join(smallest, "hi")
+            .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
+                    F.col("m").alias("lo")).distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

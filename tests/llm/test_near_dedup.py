@@ -119,3 +119,19 @@ def test_a_large_group_below_the_limit_compares_few_sets(spark, monkeypatch):
     links = sum(len(a & b) >= 0.8 * len(a | b) for i, a in enumerate(want) for b in want[:i])
     assert len(groups) > 1000 or links > 0
     assert compared.value < 40 * len(texts)          # all pairs would be 2 million
+
+
+def test_a_large_group_of_near_copies_has_few_links(spark, monkeypatch):
+    draw, base, sizes = random.Random(9), [f"w{i}" for i in range(200)], []
+    rows = []
+    for i in range(600):                     # made-up copies, each with three other words
+        words = list(base)
+        for at in draw.sample(range(200), 3):
+            words[at] = f"x{draw.random()}"
+        rows.append((i, " ".join(words)))
+    labels = near_dedup.component_labels
+    monkeypatch.setattr(near_dedup, "component_labels",
+                        lambda links, *ends: sizes.append(links.count()) or labels(links, *ends))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert max(sizes) < 8 * len(rows)
