@@ -12,7 +12,7 @@ number of nodes, so memory stays bounded on any text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from math import log
 
 import pyarrow as pa
@@ -45,51 +45,58 @@ class PieceTrie(dict):
 
     def __init__(self, scores: Mapping[str, float], most_nodes: int = MOST_NODES):
         super().__init__()
-        self.scores, self.most_nodes = scores, most_nodes
+        self.most_nodes = most_nodes
         self.longest = max(map(len, scores), default=1)
+        # every ending of a piece, with the score of those that are pieces themselves
+        self.endings: dict[str, float | None] = dict.fromkeys(
+            piece[start:] for piece in scores for start in range(len(piece)))
+        self.endings.update(scores)
         self._restart()
 
     def _restart(self) -> None:
         self.clear()
-        self.children: list[dict[str, int]] = [{}]
-        self.best: list[tuple[float, int]] = [(0.0, 0)]   # score, and tokens as a negative number
-
-    def _forward(self, tail: str, before: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best way to end a piece at the end of ``tail``; ``before[-n]`` is the best ``n`` characters earlier."""
-        score, tokens = before[-1]
-        size = len(tail[-1].encode())
-        best = score + size * BYTE_SCORE, tokens - size
-        for n in range(1, len(tail) + 1):
-            piece = self.scores.get(tail[-n:])
-            if piece is not None:
-                score, tokens = before[-n]
-                best = max(best, (score + piece, tokens - 1))
-        return best
+        # the trie's nodes by their prefix: best score, and tokens as a negative number
+        self.children: dict[str, tuple[float, int]] = {"": (0.0, 0)}
+
+    def _forward(self, text: str, end: int, before: list[tuple[float, int]]) -> tuple[float, int]:
+        """Best way to split the first ``end`` characters; ``before[-n]`` is that of ``n`` characters less."""
+        letter = text[end - 1]
+        size = 1 if letter < "\x80" else len(letter.encode())
+        top, most = before[-1]
+        top, most = top + size * BYTE_SCORE, most - size
+        score_of = self.endings.get
+        for n in range(1, end + 1):
+            piece = score_of(text[end - n:end], False)
+            if piece is None:
+                continue
+            if piece is False:          # no longer piece ends like this either
+                break
+            score, tokens = before[-n]
+            score += piece
+            if score > top or score == top and tokens > most + 1:
+                top, most = score, tokens - 1
+        return top, most
 
     def __missing__(self, word: bytes) -> int:
         text = WORD_MARK + word.decode(errors="replace")
-        shared = len(text) <= LONGEST_SHARED
-        if shared and len(self.children) > self.most_nodes:
+        if len(text) > LONGEST_SHARED:
+            path = [(0.0, 0)]
+            for end in range(1, len(text) + 1):
+                path.append(self._forward(text, end, path))
+                if len(path) > 4 * self.longest:
+                    del path[:-self.longest]
+            return -path[-1][1]
+        if len(self.children) > self.most_nodes:
             self._restart()
-        node, path = 0, [self.best[0]]
-        for end, letter in enumerate(text, 1):
-            following = self.children[node].get(letter) if shared else None
-            if following is None:
-                best = self._forward(text[max(0, end - self.longest):end], path)
-                if shared:
-                    following = self.children[node][letter] = len(self.children)
-                    self.children.append({})
-                    self.best.append(best)
-            else:
-                best = self.best[following]
+        nodes, known = self.children, len(text)
+        while text[:known] not in nodes:
+            known -= 1
+        path = [nodes[text[:end]] for end in range(max(0, known + 1 - self.longest), known + 1)]
+        for end in range(known + 1, len(text) + 1):
+            best = nodes[text[:end]] = self._forward(text, end, path)
             path.append(best)
-            if shared:
-                node = following
-            elif len(path) > 4 * self.longest:
-                del path[:-self.longest]
-        if shared:
-            self[word] = -path[-1][1]
-        return -path[-1][1]
+        self[word] = -path[-1][1]
+        return self[word]
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[str, float], id_col: str = "doc_id",

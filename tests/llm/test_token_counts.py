@@ -43,6 +43,20 @@ def test_long_words_count_like_short_ones():
     assert len(trie.children) == 1
 
 
+def test_no_ending_is_looked_up_beyond_the_pieces():
+    class Counting(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    trie = PieceTrie({WORD_MARK: -1.0, "b": -0.0, "a" * 16: -1.0})
+    trie.endings = Counting(trie.endings)
+    assert trie[b"b" * 40] == 41
+    assert trie.endings.asked <= 2 * 41
+
+
 def test_rows_and_odd_texts(spark):
     rows = [(1, "ab  ab\nbab", 1), (2, None, 1), (3, "", 1), (4, " \t", 1), (1, "ab  ab\nbab", 1), (None, "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
