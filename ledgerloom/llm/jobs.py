@@ -55,7 +55,7 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 
 
 def passages_shared_by_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passages of 50 words or more that a document shares with an earlier one."""
+    """Passages of 50 words or more that a document shares with an earlier one, with their classes."""
     return shared_passages(read(spark, source_dir, "documents")).withColumnRenamed("id", "doc_id")
 
 

@@ -2,17 +2,19 @@
 
 Seeds are hashes of word runs.  Of every few runs in a row the smallest hash is
 taken, so two texts that share a stretch of words share seeds, wherever it stands.
-A seed found in several documents links each of them to the first one and to the one
-before it; a passage in a thousand documents costs two thousand links and not a million.
-The link to the one before finds passages whose parts stand in different earlier documents.
-Where many documents hold parts, both may still be the wrong ones.  So some seeds are also
-joined with a second one further on: few documents with a mere part hold both.
+All documents that hold a seed are linked with each other, unless they are many.  Then each is
+linked to the first one and to the one before it, which may hold mere parts of a passage.  So
+frequent seeds are also joined with one that stands nearly a passage further on.  Few documents
+hold both by chance or with a part, and they are linked in the same way.  What still is frequent
+is a passage in many documents, and all of them come out as one class: a passage in a thousand
+documents costs a few thousand links and not a million.
 
 For each linked pair, seeds that follow each other in both texts are chained.  A
 chain's score falls with the words it skips; a Fenwick tree over the places in the
 other text gives the best chain to continue.  Around each chain, be it a single seed,
 the words of both texts are aligned, and the stretches with enough equal words and the
-best balance of equal and differing ones are the passages.
+best balance of equal and differing ones are the passages.  Passages that lead to each other
+over such links, or that overlap in a document, are a class.
 """
 
 from __future__ import annotations
@@ -24,10 +26,11 @@ from difflib import SequenceMatcher
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import hashed_words, mix, shingles
+from ledgerloom.operators.graph import component_labels
 from ledgerloom.operators.staging import Staging
 
 SEED_WORDS = 5
@@ -36,8 +39,8 @@ EDGE = 16                   # a passage this close to where the texts were cut m
 BOX = ["id", "at", "size", "other", "other_at", "other_size"]
 BOX_SCHEMA = "id long, at int, size int, other long, other_at int, other_size int"
 WHOLE = 1 << 28             # more words than a text has
-JOINED_EVERY = 4            # of so many seeds one is also joined with a later one,
-JOINED_FROM, JOINED_TO = 22, 44     # so many words further on
+MANY = 8                    # documents with a seed beyond which it is joined with others,
+JOINED_FROM, JOINED_TO = 30, 41     # at most so many words further on; any 50 equal words hold such two
 SMALL_GAP = 2_000           # pairs of words up to which a plain search is faster,
 MOST_EQUAL_PAIRS = 1 << 20  # and equal ones beyond which it needs less memory
 GAP_COST = 0.05             # score per skipped word; where four of five words are equal, seeds can be 40 words apart
@@ -56,24 +59,7 @@ def pick_seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     again = np.zeros(len(at), bool)
     again[1:] = (runs[at[1:]] == runs[at[:-1]]) & (at[1:] - at[:-1] < PICK_FROM) & (text[at[1:]] == text[at[:-1]])
     at = at[~again]
-    first, second = joined_seeds(runs, at, text)
-    joined = mix(runs[first] ^ mix(runs[second]))
-    at = np.append(at, first)
-    return text[at], at - ends[text[at]], np.append(runs[at[:len(at) - len(first)]], joined)
-
-
-def joined_seeds(runs: np.ndarray, at: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of some seeds, and for each the smallest seed within a stretch further on in the same text."""
-    first = np.flatnonzero(mix(runs[at]) % np.uint64(JOINED_EVERY) == 0)
-    low, high = (np.searchsorted(at, at[first] + reach) for reach in (JOINED_FROM, JOINED_TO))
-    some = (low < high) & (text[at[np.minimum(low, len(at) - 1)]] == text[at[first]])
-    first, low, high = first[some], low[some], high[some]
-    best = low.copy()
-    for step in range(1, JOINED_TO - JOINED_FROM):
-        other = np.minimum(low + step, high - 1)
-        better = (runs[at[other]] < runs[at[best]]) & (text[at[other]] == text[at[first]])
-        best[better] = other[better]
-    return at[first], at[best]
+    return text[at], at - ends[text[at]], runs[at]
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +71,84 @@ def _seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  pa.array(seeds.view(np.int64))], ["id", "at", "seed"])
 
 
+def _pair_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of documents with the same seed, from rows sorted by ``seed, id, at``.
+
+    Rows of seeds that many documents hold come back with their ``seed`` and without a pair, and so
+    do those of a partition's first and last seed, which other partitions may hold too.
+    """
+    def rows(doc, at, other=None, other_at=None, seed=None) -> pa.RecordBatch:
+        columns = zip((doc, at, other, other_at, seed), (pa.int64(), pa.int32()) * 2 + (pa.int64(),))
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(doc), kind) if c is None else pa.array(c).cast(kind) for c, kind in columns],
+            ["id", "at", "other", "other_at", "seed"])
+
+    passed = None                           # the seed whose rows are not paired here
+    kept = [np.zeros(0, np.int64)] * 3      # rows of the latest seed
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        seed, doc, at = (np.concatenate([k, batch.column(n).to_numpy()]) for k, n in zip(kept, ("seed", "id", "at")))
+        passed = seed[0] if passed is None else passed
+        begin = int(np.searchsorted(seed, passed, "right"))
+        end = max(begin, int(np.searchsorted(seed, seed[-1])))
+        yield rows(doc[:begin], at[:begin], seed=seed[:begin])
+        kept = [c[end:] for c in (seed, doc, at)]
+        if len(kept[0]) and len(np.unique(kept[1])) > MANY:
+            yield rows(kept[1], kept[2], seed=kept[0])
+            passed, kept = seed[-1], [c[:0] for c in kept]
+        seed, doc, at = (c[begin:end] for c in (seed, doc, at))
+        if not len(seed):
+            continue
+        new_seed = np.append(True, seed[1:] != seed[:-1])
+        new_doc = new_seed | np.append(True, doc[1:] != doc[:-1])
+        starts, holder = np.flatnonzero(new_doc), np.cumsum(new_doc) - 1
+        group, first = np.cumsum(new_seed) - 1, holder[new_seed]
+        many = (np.diff(np.append(first, len(starts))) > MANY)[group]
+        yield rows(doc[many], at[many], seed=seed[many])
+        earlier = np.where(many, 0, holder - first[group])
+        one = np.repeat(np.arange(len(seed)), earlier)
+        other = starts[first[group[one]] + np.arange(len(one)) - np.repeat(np.cumsum(earlier) - earlier, earlier)]
+        yield rows(doc[one], at[one], doc[other], at[other])
+    yield rows(kept[1], kept[2], seed=kept[0])
+
+
+def _pairs(seeds: DataFrame, stage: Staging) -> tuple[DataFrame, DataFrame]:
+    """``(id, at, other, other_at)`` for all earlier documents with the same seed, and the seeds that many hold."""
+    found = stage.keep(seeds.repartitionByRange("seed", "id").sortWithinPartitions("seed", "id", "at").mapInArrow(
+        _pair_batches, "id long, at int, other long, other_at int, seed long"))
+    left = found.where("seed IS NOT NULL").select("id", "at", "seed")
+    # at most two seeds of a partition
+    few = F.broadcast(stage.keep(left.groupBy("seed").agg(F.count_distinct("id").alias("n")).where(F.col("n") <= MANY)
+                                 .select("seed")))
+    split = left.join(few, "seed")
+    others = split.groupBy("seed", F.col("id").alias("other")).agg(F.min("at").alias("other_at"))
+    pairs = split.join(others, "seed").where("other < id").select("id", "at", "other", "other_at")
+    return (found.where("other IS NOT NULL").select("id", "at", "other", "other_at").unionByName(pairs),
+            left.join(few, "seed", "left_anti"))
+
+
+def _joined_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each seed joined with the last one less than a passage further on; rows are sorted by ``id, at``."""
+    def joined(doc: np.ndarray, at: np.ndarray, seed: np.ndarray, n: int) -> pa.RecordBatch:
+        place = np.cumsum(np.append(False, doc[1:] != doc[:-1])).astype(np.int64) * (1 << 32) + at
+        other = np.searchsorted(place, place[:n] + JOINED_TO, "right") - 1
+        one = np.flatnonzero(place[other] - place[:n] >= JOINED_FROM)
+        both = mix(seed[one].view(np.uint64) ^ mix(seed[other[one]].view(np.uint64)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc[one]), pa.array(at[one].astype(np.int32)), pa.array(both.view(np.int64))], ["id", "at", "seed"])
+
+    kept = [np.zeros(0, np.int64)] * 3      # rows whose later seeds may be in the next batch
+    for batch in batches:
+        if batch.num_rows:
+            doc, at, seed = (np.concatenate([k, batch.column(n).to_numpy()]) for k, n in zip(kept, ("id", "at", "seed")))
+            n = int(((doc != doc[-1]) | (at + JOINED_TO < at[-1])).sum())
+            yield joined(doc, at, seed, n)
+            kept = [c[n:] for c in (doc, at, seed)]
+    if len(kept[0]):
+        yield joined(*kept, len(kept[0]))
+
+
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of seeds sorted by ``seed, id, at`` to the first document with the seed and the one before.
 
@@ -415,15 +479,37 @@ def _align_batches(least_words: int, percent: int):
     return run
 
 
+def _with_classes(found: DataFrame) -> DataFrame:
+    """Adds the first document of each passage's class, and where the passage starts there."""
+    sides = [("id", "start_word", "end_word"), ("other_id", "other_start", "other_end")]
+    stretches = found.select(F.inline(F.array(*(
+        F.struct(*(F.col(c).alias(n) for c, n in zip(side, ("doc", "start", "stop")))) for side in sides)))).distinct()
+    # stretches of a document that overlap are one passage
+    so_far = Window.partitionBy("doc").orderBy("start", "stop")
+    reached = F.max("stop").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    placed = (stretches.withColumn("reached", reached)
+              .withColumn("begin", F.max(F.when(F.col("reached").isNull() | (F.col("start") > F.col("reached") - EDGE),
+                                                F.col("start"))).over(so_far))
+              .select("doc", "start", "stop", F.struct("doc", "begin").alias("passage")))
+    for side, name in zip(sides, ("passage", "other_passage")):
+        found = found.join(placed.toDF(*side, name), list(side))
+    labels = component_labels(found, "passage", "other_passage").toDF("passage", "class")
+    first = F.coalesce("class", "passage")
+    return found.join(labels, "passage", "left").select(
+        "id", "start_word", "end_word", "other_id", "other_start", "other_end", "n_equal",
+        first["doc"].alias("class_id"), first["begin"].alias("class_start"))
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_words: int = 50, percent: int = 80) -> DataFrame:
     """Passages that a document shares with an earlier one (of a smaller id).
 
-    Returns ``id, start_word, end_word, other_id, other_start, other_end, n_equal``
-    (ends excluded).  A passage has at least ``least_words`` equal words, and they
+    Returns ``id, start_word, end_word, other_id, other_start, other_end, n_equal, class_id,
+    class_start`` (ends excluded).  A passage has at least ``least_words`` equal words, and they
     are ``percent`` hundredths of it or more.  Letters A-Z compare in lower case.
-    Every later document that holds a passage is returned with the first one that
-    holds its seeds and with the one before it, not with all others.
+    Every later document that holds a passage is returned with all earlier ones, or, where
+    many hold it, with the first one and the one before.  All documents with a passage have
+    the same class, named by its first document and the word where it starts there.
 
     Null, empty and short texts share nothing, and neither do rows without an id.
     Rows that share an id count as one document; if their texts differ, any of them
@@ -433,11 +519,18 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
     seeds = stage.keep(texts.mapInArrow(_seed_batches, "id long, at int, seed long"))
-    # a pair has at most as many seeds as its document
-    links = _links(seeds, stage)
+    links, frequent = _pairs(seeds, stage)
     stage.drop(seeds)
+    frequent = stage.keep(frequent)
+    joined = stage.keep(frequent.repartition("id").sortWithinPartitions("id", "at").mapInArrow(
+        _joined_batches, "id long, at int, seed long"))
+    joined_links, still_frequent = _pairs(joined, stage)
+    links = (links.unionByName(joined_links).unionByName(_links(frequent, stage))
+             .unionByName(_links(stage.keep(still_frequent), stage)))
+    # a pair has at most as many seeds as its document
     linked = links.groupBy("id", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("seeds"))
     chained = stage.keep(linked.mapInArrow(_chain_batches(least_words, percent), BOX_SCHEMA))
+    stage.drop_before_last()
 
     def words_of(boxes: DataFrame, size: int) -> DataFrame:
         involved = boxes.select(F.explode(F.array("id", "other")).alias("id")).distinct()
@@ -472,4 +565,5 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            & (q["other_start"] <= p["other_start"]) & (p["other_end"] <= q["other_end"]) & (p != q))
     whole = (found.groupBy("id", "other_id").agg(F.collect_set(F.struct(*ends)).alias("all"))
              .select("id", "other_id", F.inline(F.filter("all", lambda p: ~F.exists("all", lambda q: within(p, q))))))
-    return whole.select("id", "start_word", "end_word", "other_id", "other_start", "other_end", "n_equal")
+    return _with_classes(stage.keep(whole.select("id", "start_word", "end_word", "other_id", "other_start", "other_end",
+                                                 "n_equal")))

@@ -109,6 +109,31 @@ def test_passage_whose_parts_stand_in_many_documents_before_and_between(spark):
     assert got <= want and len(got) >= 0.95 * len(want)
 
 
+def test_few_documents_with_a_passage_are_all_linked(spark):
+    rng = random.Random(31)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage = prose(70)
+    docs = spark.createDataFrame([(i, " ".join(prose(50) + passage + prose(50))) for i in range(6)], "doc_id long, text string")
+    got = shared_passages(docs).collect()
+    assert sorted((r["id"], r["other_id"]) for r in got) == [(i, k) for i in range(6) for k in range(i)]
+    assert {r["class_id"] for r in got} == {0} and all(abs(r["class_start"] - 50) <= 12 for r in got)
+
+
+def test_passage_in_many_documents_is_one_class_though_as_many_hold_parts(spark):
+    rng = random.Random(32)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    rows, first = [], {}
+    for k in range(5):              # made-up texts: two with a part stand before and between any two with all 70 words
+        passage = prose(70)
+        for i in range(120):
+            part = (passage[:40], passage[30:], passage)[i % 3]
+            rows.append((1000 * k + i, " ".join(prose(40) + part + prose(40))))
+        first[k] = 1000 * k + 2
+    got = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["id"] for r in got} == {1000 * k + i for k in range(5) for i in range(5, 120, 3)}
+    assert all(r["class_id"] == first[r["id"] // 1000] and r["other_id"] % 1000 % 3 == 2 for r in got)
+
+
 def test_blocks_equal_those_of_a_plain_search():
     rng = np.random.default_rng(4)
     for _ in range(300):
