@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +40,9 @@ BOX_SCHEMA = "id long, at int, size int, other long, other_at int, other_size in
 WHOLE = 1 << 28             # more words than a text has
 MANY = 8                    # documents with a seed beyond which it is joined with others,
 JOINED_FROM, JOINED_TO = 30, 41     # at most so many words further on; any 50 equal words hold such two
-SMALL_GAP = 2_000           # pairs of words up to which a plain search is faster,
-MOST_EQUAL_PAIRS = 1 << 20  # and equal ones beyond which it needs less memory
+SMALL_GAP = 8_000           # pairs of words, and
+FEW_STRETCHES = 100         # stretches of equal ones, up to which plain lists are faster than arrays
+MOST_EQUAL_PAIRS = 1 << 17  # pairs of equal words beyond which they are not listed
 GAP_COST = 0.05             # score per skipped word; where four of five words are equal, seeds can be 40 words apart
 
 
@@ -54,7 +54,8 @@ def pick_seeds(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     inside = text[:len(runs) - PICK_FROM + 1] == text[PICK_FROM - 1:]
     picked = np.lib.stride_tricks.sliding_window_view(runs, PICK_FROM).argmin(axis=1) + np.arange(len(inside))
-    at = np.unique(picked[inside])
+    at = picked[inside]         # never falls
+    at = at[np.append(True, at[1:] != at[:-1])[:len(at)]]
     # of equal runs close together, as in an echoed word, the first is enough
     again = np.zeros(len(at), bool)
     again[1:] = (runs[at[1:]] == runs[at[:-1]]) & (at[1:] - at[:-1] < PICK_FROM) & (text[at[1:]] == text[at[:-1]])
@@ -222,23 +223,29 @@ def _word_batches(size: int):
 def chains(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int, int, int]]:
     """``(first, last, other first, other last)`` places of the best chains that share no seed."""
     order = np.lexsort((-others, places))
-    a, b = places[order].tolist(), others[order].tolist()
-    ranks = np.searchsorted(np.unique(others), others[order]) + 1
+    a, b = places[order], others[order]
+    reaches = GAP_COST * (a + b)
+    if (b[1:] > b[:-1]).all() and (reaches[1:] - reaches[:-1] < SEED_WORDS - GAP_COST / 2).all():
+        # in the same order in both texts, and each seed is worth more than the words skipped before it
+        return [(int(a[0]), int(a[-1]), int(b[0]), int(b[-1]))]
+    ranks = np.searchsorted(np.unique(b), b) + 1
     size = int(ranks.max())
     tree: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)    # best score so far up to a place in the other text
     scores, before = [], []
-    for i, rank in enumerate(ranks.tolist()):
-        reach, k = GAP_COST * (a[i] + b[i]), rank - 1
-        best = (reach, -1)              # a chain that starts here
+    for i, (rank, reach) in enumerate(zip(ranks.tolist(), reaches.tolist())):
+        best, k = (reach, -1), rank - 1     # a chain that starts here
         while k:
-            best = max(best, tree[k])
+            if tree[k] > best:
+                best = tree[k]
             k &= k - 1
         scores.append(best[0] - reach + SEED_WORDS)
         before.append(best[1])
         entry, k = (scores[i] + reach, i), rank
         while k <= size:
-            tree[k] = max(tree[k], entry)
+            if entry > tree[k]:
+                tree[k] = entry
             k += k & -k
+    a, b = a.tolist(), b.tolist()
     used, found = [False] * len(a), []
     for i in sorted(range(len(a)), key=scores.__getitem__, reverse=True):
         if not used[i]:
@@ -284,12 +291,21 @@ def _chain_batches(least_words: int, percent: int):
     return run
 
 
-def _rare_runs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the runs of three words that occur once."""
-    x = x.astype(np.uint64)
-    runs, at, counts = np.unique((x[:-2] * np.uint64(0x9E3779B1) + x[1:-1]) * np.uint64(0x85EBCA77) + x[2:],
-                                 return_index=True, return_counts=True)
-    return runs[counts == 1], at[counts == 1]
+def _rare_runs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in both texts, by those in the first, of the runs of three words that each of them holds once."""
+    both = np.concatenate([x, y]).astype(np.uint64)
+    runs = (both[:-2] * np.uint64(0x9E3779B1) + both[1:-1]) * np.uint64(0x85EBCA77) + both[2:]
+    runs = np.concatenate([runs[:len(x) - 2], runs[len(x):]])      # without those that reach over the border
+    order = runs.argsort(kind="stable")
+    runs = runs[order]
+    same = np.zeros(len(runs) + 1, bool)
+    same[1:-1] = runs[1:] == runs[:-1]
+    first = np.flatnonzero(same[1:-1] & ~same[:-2] & ~same[2:])    # exactly two are equal
+    at, other_at = order[first], order[first + 1] - (len(x) - 2)
+    between = (at < len(x) - 2) & (other_at >= 0)
+    at, other_at = at[between], other_at[between]
+    order = at.argsort()
+    return at[order], other_at[order]
 
 
 def _longest_rise(places: list[int]) -> list[int]:
@@ -306,14 +322,89 @@ def _longest_rise(places: list[int]) -> list[int]:
     return row[::-1]
 
 
+def _longest_first(stretches: list[tuple[int, int, int]], a: int, b: int, c: int, d: int) -> list[tuple[int, int, int]]:
+    """Of stretches of equal words, the longest between these places, then the longest before and after it."""
+    found, todo = [], [(a, b, c, d, stretches)]
+    while todo:
+        a, b, c, d, stretches = todo.pop()
+        inside, longest = [], 0
+        for i, j, size in stretches:
+            if i < a or j < c:
+                skip = max(a - i, c - j)
+                i, j, size = i + skip, j + skip, size - skip
+            size = min(size, b - i, d - j)
+            if size > 0:
+                inside.append((i, j, size))
+                longest = max(longest, size)
+        if longest == 1:        # the first word, then the first one after it
+            for i, j, _ in sorted(inside):
+                if i >= a and j >= c:
+                    found.append((i, j, 1))
+                    a, c = i + 1, j + 1
+        elif longest:
+            p, q, n = min(m for m in inside if m[2] == longest)
+            found.append((p, q, n))
+            todo += [(a, p, c, q, inside), (p + n, b, q + n, d, inside)]
+    return found
+
+
+def _stretches(x: list[int], y: list[int]) -> list[tuple[int, int, int]]:
+    """All stretches of equal words, wherever they stand."""
+    shared = set(x).intersection(y)
+    if not shared:
+        return []
+    places: dict[int, list[int]] = {word: [] for word in shared}
+    for j, word in enumerate(y):
+        if word in shared:
+            places[word].append(j)
+    sizes: dict[tuple[int, int], int] = {}      # by the place after each stretch
+    for i, word in enumerate(x):
+        if word in shared:
+            for j in places[word]:
+                sizes[i + 1, j + 1] = sizes.pop((i, j), 0) + 1
+    return [(i - size, j - size, size) for (i, j), size in sizes.items()]
+
+
+def _blocks_by_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """``_matching_blocks`` of texts that repeat few words: whether they share a run of some size is looked up."""
+    n, base = len(x), len(x) + len(y)
+    numbers = [np.unique(np.concatenate([x, y]), return_inverse=True)[1].astype(np.int64)]     # of runs of 1, 2, 4... words
+    while 2 << len(numbers) - 1 <= min(n, len(y)):
+        half = 1 << len(numbers) - 1
+        numbers.append(np.unique(numbers[-1][:-half] * base + numbers[-1][half:], return_inverse=True)[1])
+
+    def runs(start: int, stop: int, size: int) -> np.ndarray:
+        # two shorter runs that may overlap tell a run of any size
+        known = numbers[size.bit_length() - 1]
+        rest = size - (1 << size.bit_length() - 1)
+        return known[start:stop - size + 1] * base + known[start + rest:stop - size + 1 + rest]
+
+    found, todo = [], [(0, n, 0, len(y), min(n, len(y)))]
+    while todo:
+        a, b, c, d, most = todo.pop()
+        if (b - a) * (d - c) <= MOST_EQUAL_PAIRS:
+            found += [(a + i, c + j, size) for i, j, size in _matching_blocks(x[a:b], y[c:d])]
+            continue
+        least, most = 0, min(most, b - a, d - c)
+        while least < most:
+            size = (least + most + 1) // 2
+            if np.isin(runs(a, b, size), runs(n + c, n + d, size)).any():
+                least = size
+            else:
+                most = size - 1
+        if least:
+            one, other = runs(a, b, least), runs(n + c, n + d, least)
+            i = int(np.isin(one, other).argmax())
+            p, q = a + i, c + int((other == one[i]).argmax())
+            found.append((p, q, least))
+            todo += [(a, p, c, q, least), (p + least, b, q + least, d, least)]
+    return sorted(found)
+
+
 def _matching_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """The longest stretch of equal words, then those before and after it, as ``SequenceMatcher`` finds them."""
-    def matcher() -> list[tuple[int, int, int]]:
-        found = SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks()
-        return [tuple(m) for m in found[:-1]]
-
     if len(x) * len(y) < SMALL_GAP:
-        return matcher() if not set(x.tolist()).isdisjoint(y.tolist()) else []
+        return sorted(_longest_first(_stretches(x.tolist(), y.tolist()), 0, len(x), 0, len(y)))
     order = np.argsort(y, kind="stable")
     low, high = (np.searchsorted(y[order], x, side) for side in ("left", "right"))
     counts = high - low
@@ -321,7 +412,7 @@ def _matching_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]
     if not total:
         return []
     if total > MOST_EQUAL_PAIRS:
-        return matcher()
+        return _blocks_by_runs(x, y)
     # all places with equal words, joined to stretches
     i = np.repeat(np.arange(len(x)), counts)
     j = order[np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts) + low[i]]
@@ -333,6 +424,9 @@ def _matching_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]
     found, todo = [], [(0, len(x), 0, len(y), i, j, size)]
     while todo:
         a, b, c, d, i, j, size = todo.pop()
+        if len(i) < FEW_STRETCHES:
+            found += _longest_first(list(zip(i.tolist(), j.tolist(), size.tolist())), a, b, c, d)
+            continue
         skip = np.maximum(0, np.maximum(a - i, c - j))
         size = np.minimum(size, np.minimum(b - i, d - j)) - skip
         inside = size > 0
@@ -341,6 +435,9 @@ def _matching_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]
             longest = np.flatnonzero(size == size.max())
             best = longest[np.lexsort((j[longest], i[longest]))[0]]
             p, q, n = int(i[best]), int(j[best]), int(size[best])
+            if n == 1:
+                found += _longest_first(list(zip(i.tolist(), j.tolist(), size.tolist())), a, b, c, d)
+                continue
             found.append((p, q, n))
             todo += [(a, p, c, q, i, j, size), (p + n, b, q + n, d, i, j, size)]
     return sorted(found)
@@ -353,16 +450,15 @@ def equal_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     """
     anchors: list[tuple[int, int, int]] = []
     if min(len(x), len(y)) > 2:
-        (runs, at), (other_runs, other_at) = _rare_runs(x), _rare_runs(y)
-        _, i, j = np.intersect1d(runs, other_runs, assume_unique=True, return_indices=True)
-        order = np.argsort(at[i])
-        a, b = at[i][order], other_at[j][order]
-        if (np.diff(b) < 0).any():
+        a, b = _rare_runs(x, y)
+        if (b[1:] < b[:-1]).any():
             rising = _longest_rise(b.tolist())
             a, b = a[rising], b[rising]
-        # anchors that follow each other in both texts are one stretch
-        starts = np.flatnonzero(np.append(True, (np.diff(a) != 1) | (np.diff(b) != 1))) if len(a) else np.zeros(0, np.int64)
-        anchors = list(zip(a[starts].tolist(), b[starts].tolist(), (np.diff(np.append(starts, len(a))) + 2).tolist()))
+        if len(a):
+            # anchors that follow each other in both texts are one stretch
+            starts = np.append(0, np.flatnonzero((a[1:] - a[:-1] != 1) | (b[1:] - b[:-1] != 1)) + 1)
+            sizes = np.append(starts[1:], len(a)) - starts + 2
+            anchors = list(zip(a[starts].tolist(), b[starts].tolist(), sizes.tolist()))
     blocks, last_a, last_b = [], 0, 0
     for a, b, size in [*anchors, (len(x), len(y), 0)]:
         if a < last_a or b < last_b:        # overlaps the anchor before
@@ -371,7 +467,7 @@ def equal_blocks(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
         if a > last_a and b > last_b:
             left, right = x[last_a:a], y[last_b:b]
             gap = _matching_blocks(left, right)
-            if len(left) == len(right):     # words replaced one by one
+            if gap and len(left) == len(right):     # words replaced one by one
                 same = np.flatnonzero(left == right).tolist()
                 gap = [(k, k, 1) for k in same] if len(same) >= sum(m[2] for m in gap) else gap
             blocks += [(last_a + i, last_b + j, size_) for i, j, size_ in gap]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from difflib import SequenceMatcher
+from time import process_time
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +146,24 @@ def test_blocks_equal_those_of_a_plain_search():
         assert _matching_blocks(x, y) == [tuple(m) for m in want]
 
 
+def test_many_single_equal_words_are_matched_in_one_pass():
+    x = np.arange(40_000, dtype=np.uint32)
+    y = np.stack([x, x + len(x)], axis=1).ravel()       # another word after each
+    start = process_time()
+    assert _matching_blocks(x, y) == [(i, 2 * i, 1) for i in range(len(x))]
+    assert process_time() - start < 4
+
+
+def test_long_texts_of_few_words_are_matched_as_by_a_plain_search():
+    rng = np.random.default_rng(8)
+    for words, size in ((2, 700), (5, 1200), (12, 1500)):
+        x = np.tile(rng.integers(0, words, 40), size // 40).astype(np.uint32)     # made-up texts that repeat themselves
+        y = np.concatenate([x[100:], x[:300]])
+        y[rng.integers(0, len(y), 25)] = words
+        want = SequenceMatcher(None, x.tolist(), y.tolist(), autojunk=False).get_matching_blocks()[:-1]
+        assert _matching_blocks(x, y) == [tuple(m) for m in want]
+
+
 def test_common_words_count_repeats():
     rng = np.random.default_rng(6)
     texts = [[rng.integers(0, 40, int(rng.integers(0, 60))).astype(np.uint16) for _ in range(50)] for _ in range(2)]
